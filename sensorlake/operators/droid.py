@@ -362,14 +362,16 @@ def match_videos(steps: DataFrame, frames: DataFrame) -> DataFrame:
     )
 
 
-def align_episode_frames(steps: DataFrame, frames: DataFrame) -> DataFrame:
+def align_episode_frames(steps: DataFrame, frames: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Camera messages: step k of an episode takes frame ``min(index) - file base + k`` of its video.
 
-    The frame base is the lowest ``index`` of the data file, so frames count
-    from 0 in each file.  Steps beyond the end of the video get no frame.  The
-    final join is on (video, frame number), so no single video lands in one task.
+    The frame base is the lowest ``index`` of the data file (over all its rows),
+    so frames count from 0 in each file.  Steps beyond the end of the video get
+    no frame.  ``staged`` restricts the episodes aligned (default: all of
+    ``steps``).  The final join is on (video, frame number), so no single video
+    lands in one task.
     """
-    staged = staged_steps(steps)
+    staged = staged if staged is not None else staged_steps(steps)
     seq_min = staged.groupBy("source_path", "episode_index").agg(F.min("index").alias("seq_min"))
     file_min = steps.where(is_data_file(F.col("source_path"))).groupBy("source_path").agg(F.min("index").alias("file_min"))
     matched = match_videos(steps, frames).where(F.col("video_path").isNotNull())

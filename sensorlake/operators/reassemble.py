@@ -474,6 +474,28 @@ def chunk_audio(audio: DataFrame, clocks: DataFrame, max_chunk_bytes: int = MAX_
     )
 
 
+def chunk_counts(audio: DataFrame, clocks: DataFrame, max_chunk_bytes: int = MAX_CHUNK_BYTES) -> DataFrame:
+    """Chunks each audio track yields (``source_file, topic, n``) without cutting any bytes.
+
+    Tracks without their camera clock or without samples yield none.
+    """
+    blocks = audio.dropDuplicates(["source_file", "topic", "first_sample"]).select(
+        "source_file", "topic", (F.col("itemsize") * F.col("channels")).alias("bps"), F.length("pcm").alias("nbytes")
+    )
+    tracks = blocks.groupBy("source_file", "topic").agg(
+        F.sum(F.expr("nbytes div bps")).cast("long").alias("samples"), F.first("bps").alias("bps")
+    )
+    camera = F.create_map(*[x for a, c in AUDIO_TOPICS.items() for x in (F.lit(a), F.lit(c))])
+    has_clock = clean_clocks(clocks).select("source_file", "clock").distinct()
+    per_chunk = F.greatest(F.lit(1), F.expr(f"{max_chunk_bytes} div bps")).cast("long")
+    return (
+        tracks.withColumn("clock", camera[F.col("topic")])
+        .join(has_clock, ["source_file", "clock"], "left_semi")
+        .where(F.col("samples") > 0)
+        .select("source_file", "topic", ((F.col("samples") + per_chunk - 1) / per_chunk).cast("long").alias("n"))
+    )
+
+
 def audio_messages(chunks: DataFrame) -> DataFrame:
     """Chunks as ``AudioDataStamped`` messages with raw sample bytes and no stream info."""
     return chunks.select(

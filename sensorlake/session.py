@@ -27,14 +27,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Output tables of ingest runs and lineage cuts go there, never to a
-    machine-local temporary folder.  A session without the setting is an error:
-    the caller (a test, a notebook) must name one.
+    machine-local temporary folder.  When the session names none, a folder
+    under the session's warehouse directory (``spark.sql.warehouse.dir``,
+    shared storage on a cluster) is used and set as the checkpoint folder, so
+    ``DataFrame.checkpoint()`` agrees with it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ingest jobs")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{base}/_sensorlake_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
