@@ -69,8 +69,13 @@ def keys_side(df: DataFrame) -> DataFrame:
 
 
 def existing_names(run: Run, stored: DataFrame) -> DataFrame:
-    """Names stored by earlier runs plus names already published in this warehouse."""
-    return stored.select("sequence_name").unionByName(wh.catalog(run.spark, run.warehouse).select("sequence_name"))
+    """Names stored by earlier runs plus names other runs already published in this warehouse.
+
+    The run's own catalog rows are left out, so re-running a run (a retried
+    micro-batch) decides exactly as the first attempt did.
+    """
+    published = wh.catalog(run.spark, run.warehouse).where(F.col("run_id") != run.run_id)
+    return stored.select("sequence_name").unionByName(published.select("sequence_name"))
 
 
 def _publish(

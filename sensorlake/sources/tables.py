@@ -24,3 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one staging table; Parquet gives column pruning and filter pushdown for free."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts for a table that is one file or a folder of files.
+
+    The stream source treats a plain path as a folder; turning the last
+    character into a one-letter glob (``…parque[t]``) matches the same file or
+    folder while letting the source list it either way.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"

@@ -1 +1,2 @@
-"""Structured Streaming jobs: incremental ingest and live event-camera windows."""
+"""Structured Streaming jobs: incremental ingest of newly listed recordings and
+event-camera windows computed as events arrive."""
