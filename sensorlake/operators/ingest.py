@@ -58,6 +58,11 @@ class Run:
         wh.write_messages(self.warehouse, ontology, messages, dataset_id, self.run_id)
         self.writes += 1
 
+    def before_publish(self) -> None:
+        """The last stop point: every message is written, no catalog row is."""
+        if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
+            raise IngestStopped(f"run {self.run_id} stopped before publishing, after {self.writes} message writes")
+
 
 def keys_side(df: DataFrame) -> DataFrame:
     """Broadcast a key table (one row per recording) when its row count is proven small.
@@ -91,6 +96,7 @@ def _publish(
     ``declared`` has ``sequence_name, topic, ontology, expected_count`` and an
     optional ``missing_paths``; returns written counts per (sequence, topic).
     """
+    run.before_publish()
     counts = wh.written_counts(run.spark, run.warehouse, ontologies, dataset_id, run.run_id)
     if "missing_paths" not in declared.columns:
         declared = declared.withColumn("missing_paths", F.lit(None).cast("array<string>"))
