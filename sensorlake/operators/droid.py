@@ -498,9 +498,3 @@ def approx_distinct_instructions(steps: DataFrame, rsd: float = 0.01) -> DataFra
             F.approx_count_distinct("language_instruction", rsd).alias("distinct_instructions"),
         )
     )
-
-
-def window_first_rows(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """First row per key by ``order`` (used only on small, key-bounded tables)."""
-    w = Window.partitionBy(*keys).orderBy(order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

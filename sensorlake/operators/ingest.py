@@ -828,7 +828,7 @@ def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> Da
     parts = [_failed_roots(spark, fmt.where(F.col("dataset_id").isNull()), "no dataset format matched")]
 
     def roots_of(dataset_id: str) -> DataFrame:
-        return F.broadcast(fmt.where(F.col("dataset_id") == dataset_id).select("root"))
+        return keys_side(fmt.where(F.col("dataset_id") == dataset_id).select("root"))
 
     def files_of(dataset_id: str) -> DataFrame:
         return files.join(roots_of(dataset_id), "root", "left_semi")

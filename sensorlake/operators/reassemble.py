@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.geometry import quaternion, vec3
 from sensorlake.functions.names import file_name, file_stem
 from sensorlake.functions.time import seconds_to_ns, seconds_to_ns_rounded
+from sensorlake.operators.ordering import running_sum_in_group
 from sensorlake.operators.timeseries import asof_backward, interval_lookup
 
 DATASET_ID = "reassemble"
@@ -422,8 +423,7 @@ def chunk_audio(audio: DataFrame, clocks: DataFrame, max_chunk_bytes: int = MAX_
     meta = blocks.select(
         "source_file", "topic", "first_sample", "bps", F.expr("cast(length(pcm) div bps as bigint)").alias("len")
     )
-    before = Window.partitionBy("source_file", "topic").orderBy("first_sample").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = meta.withColumn("off", F.coalesce(F.sum("len").over(before), F.lit(0)).cast("long"))
+    offsets = running_sum_in_group(meta, ["source_file", "topic"], "first_sample", "len", "off")
     tracks = offsets.groupBy("source_file", "topic").agg(
         F.sum("len").cast("long").alias("n"), F.first("bps").alias("track_bps")
     )

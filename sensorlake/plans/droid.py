@@ -89,19 +89,22 @@ def episode_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discovery order of episodes; among equal names the first in that order wins.
 
-    The ordinal is a global sort over the (small) episode table, one row per
-    episode; the name rank is a window per name.
+    The ordinal is a distributed global rank (range-partitioned sort plus
+    per-partition offsets); the name rank is a window per name, whose groups
+    hold only the few files that share a stem.
     """
     from pyspark.sql import Window
 
-    eps = droid.discover_episodes(_steps(spark, tables_dir))
-    by_path = Window.orderBy(F.col("source_path").cast("binary"), "episode_index")
-    by_name = Window.partitionBy("sequence_name").orderBy(F.col("source_path").cast("binary"), "episode_index")
-    return eps.select(
+    from sensorlake.operators.ordering import global_rank
+
+    eps = droid.discover_episodes(_steps(spark, tables_dir)).withColumn("_path", F.col("source_path").cast("binary"))
+    by_name = Window.partitionBy("sequence_name").orderBy("_path", "episode_index")
+    ranked = global_rank(eps, ["_path", "episode_index"], "ordinal")
+    return ranked.select(
         "source_path",
         "episode_index",
         "sequence_name",
-        F.row_number().over(by_path).cast("long").alias("ordinal"),
+        "ordinal",
         F.row_number().over(by_name).cast("int").alias("name_rank"),
     ).withColumn("winner", F.col("name_rank") == 1)
 
