@@ -21,6 +21,7 @@ run with a new run id writes them again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ from sensorlake.sources import warehouse as wh
 
 # Largest key table (one row per recording) that is broadcast to filter big tables.
 BROADCAST_KEY_ROWS = 2_000_000
+# Message-type tables written at the same time by one job.
+MAX_CONCURRENT_WRITES = 4
 
 
 class IngestStopped(RuntimeError):
@@ -58,6 +61,24 @@ class Run:
         wh.write_messages(self.warehouse, ontology, messages, dataset_id, self.run_id)
         self.writes += 1
 
+    def write_all(self, writes: list[tuple[str, DataFrame]], dataset_id: str) -> None:
+        """Write every message type of a dataset; the writes are independent Spark jobs.
+
+        They are submitted together from a small thread pool, so Spark runs
+        their tasks side by side (the types of a sequence are written in
+        parallel, not one after another).  With a stop point they run in order,
+        so the stop falls at a well-defined write.
+        """
+        if self.stop_after_writes is not None or len(writes) < 2:
+            for onto, msgs in writes:
+                self.write_messages(onto, msgs, dataset_id)
+            return
+        with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, len(writes))) as pool:
+            done = [pool.submit(wh.write_messages, self.warehouse, onto, msgs, dataset_id, self.run_id) for onto, msgs in writes]
+            for f in done:
+                f.result()
+        self.writes += len(writes)
+
     def before_publish(self) -> None:
         """The last stop point: every message is written, no catalog row is."""
         if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
@@ -178,8 +199,7 @@ def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: Dat
         ("Integer64", scalars["Integer64"]),
         ("CompressedImage", droid.camera_messages(droid.align_episode_frames(steps, frames, staged))),
     ]
-    for onto, msgs in writes:
-        run.write_messages(onto, msgs, droid.DATASET_ID)
+    run.write_all(writes, droid.DATASET_ID)
 
     ingested = decided.where(F.col("decision") == "ingest").join(episodes.select("source_path", "episode_index", "rows"), droid.SEQUENCE_KEYS)
     topic_rows = F.array(
@@ -320,8 +340,7 @@ def ingest_recordings(
     ]
     if frames is not None:
         writes.append(("CompressedImage", rs.camera_messages(rs.frame_timestamps(only_frames(frames, chosen), c))))
-    for onto, msgs in writes:
-        run.write_messages(onto, msgs, rs.DATASET_ID)
+    run.write_all(writes, rs.DATASET_ID)
 
     # Records cut off because a field row is missing go to rejects.
     bad = rs.first_bad_rows(c, a).select("source_file", "clock", "topic", F.col("first_missing").alias("cut"))
@@ -494,12 +513,13 @@ def ingest_shards(run: Run, records: DataFrame, manifests: DataFrame, files: Dat
     decided = wh.checkpoint_table(
         spark, cat.skip_decisions(catalog_rows, existing_names(run, stored)), run.warehouse, f"rt1_decisions/{run.run_id}"
     )
-    chosen = keys_side(decided.where(F.col("decision") == "ingest").select("episode_index"))
-    eps_in = eps.join(chosen, "episode_index", "left_semi")
+    chosen = keys_side(
+        decided.where(F.col("decision") == "ingest").select(F.col("source_path").alias("shard_path"), "episode_index")
+    )
+    eps_in = eps.join(chosen, ["shard_path", "episode_index"], "left_semi")
 
     writes = shard_messages(eps_in)
-    for onto, msgs in writes:
-        run.write_messages(onto, msgs, tfds.DATASET_ID)
+    run.write_all(writes, tfds.DATASET_ID)
 
     terminate = tfds.terminate_steps(eps_in).where(F.col("error").isNotNull()).select(
         "sequence_name",
@@ -541,7 +561,9 @@ def ingest_shards(run: Run, records: DataFrame, manifests: DataFrame, files: Dat
     sizes = cat.source_bytes(catalog_rows, files).select("source_path", "episode_index", "local_bytes")
     ing = F.col("decision") == "ingest"
     result = (
-        decided.join(eps.select("episode_index", "n_steps", "root"), "episode_index")
+        decided.join(eps.select(F.col("shard_path").alias("source_path"), "episode_index", "n_steps", F.col("root").alias("folder")), ["source_path", "episode_index"])
+        .join(files.select(F.col("path").alias("source_path"), F.col("root").alias("listed_root")).dropDuplicates(["source_path"]), "source_path", "left")
+        .withColumn("root", F.coalesce("listed_root", "folder"))
         .join(per_seq, "sequence_name", "left")
         .join(sizes, ["source_path", "episode_index"], "left")
         .select(
@@ -741,8 +763,7 @@ def ingest_bags(run: Run, bag_messages: DataFrame, files: DataFrame, stored: Dat
     will = (F.col("decision") == "ingest") & (F.coalesce("n_messages", F.lit(0)) > 0) & (F.coalesce("topics_found", F.lit(0)) > 0)
     chosen = keys_side(decided.where(will).select(F.col("source_path").alias("bag_path")))
     writes, rejects = bag_messages_by_type(requested.join(chosen, "bag_path", "left_semi"))
-    for onto, m in writes:
-        run.write_messages(onto, m, mml.DATASET_ID)
+    run.write_all(writes, mml.DATASET_ID)
     declared = (
         requested.join(chosen, "bag_path", "left_semi")
         .groupBy("sequence_name", "topic", "msgtype")
@@ -813,6 +834,13 @@ def _failed_roots(spark: SparkSession, roots: DataFrame, error: str) -> DataFram
     )
 
 
+def manifests_under(manifests: DataFrame, files: DataFrame) -> DataFrame:
+    """Manifests whose file is listed in ``files`` (a manifest may sit in a child folder of its root)."""
+    listed = files.select(F.col("path").alias("_manifest_path"))
+    keyed = manifests.withColumn("_manifest_path", F.concat(F.col("root"), F.lit("/"), F.col("file_name")))
+    return keyed.join(listed, "_manifest_path", "left_semi").drop("_manifest_path")
+
+
 def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> DataFrame:
     """Run every dataset job over the roots detected as its format; failures stay per root.
 
@@ -853,7 +881,7 @@ def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> Da
             lambda: ingest_shards(
                 run,
                 tables["rt1_episodes"],
-                tables["tfds_manifests"].join(roots_of(tfds.DATASET_ID), "root", "left_semi"),
+                manifests_under(tables["tfds_manifests"], files_of(tfds.DATASET_ID)),
                 files_of(tfds.DATASET_ID),
                 tables["stored_sequences"],
             ),
