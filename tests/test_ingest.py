@@ -109,3 +109,15 @@ def test_expected_counts_match_written_step_topics(spark, sf01, tmp_path) -> Non
     joined = topics.join(expected, ["sequence_name", "topic"]).where(F.col("message_count") != F.col("expected"))
     assert joined.count() == 0
     assert topics.select("topic").distinct().count() == len(droid.TOPIC_ONTOLOGY)
+
+
+def test_shard_ingest_has_one_row_per_record_and_roots_from_the_listing(spark, data_dir, tmp_path) -> None:
+    folder = str(data_dir / "sf0.1")
+    t = plans.load_tables(spark, folder)
+    run = plans.new_run(spark, str(tmp_path / "wh"))
+    out = ingest.ingest_shards(run, t["rt1_episodes"], t["tfds_manifests"], t["recording_files"], t["stored_sequences"])
+    records = t["rt1_episodes"].select("shard_path", "record_ordinal").distinct().count()
+    assert out.count() == records
+    assert out.select("shard_path", "episode_index").distinct().count() == records
+    listed_roots = {r["root"] for r in t["recording_files"].collect()}
+    assert {r["root"] for r in out.collect()} <= listed_roots
