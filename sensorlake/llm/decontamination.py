@@ -98,7 +98,7 @@ def item_blocks(items: DataFrame, item_id: str, text: str, least: int) -> Iterat
 
 
 def find_items(
-    docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", rate: float = 0.05, least: int = 40
+    docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", rate: float = 0.08, least: int = 40
 ) -> DataFrame:
     """All columns of ``docs`` with ``matches``: the items found in each text with at most ``rate`` edits a character.
 
