@@ -56,7 +56,7 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text", keep: list[s
     """
     spark = docs.sparkSession
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("shard", "slot", "text_group")]
-    own = docs.select(*kept, F.coalesce(docs[text].cast("string"), F.lit("")).alias("_text"))
+    own = docs.select(F.struct(*kept).alias("row"), F.coalesce(docs[text].cast("string"), F.lit("")).alias("_text"))
     texts = own.select(F.xxhash64("_text").alias("group"), F.col("_text").alias("text"))
     groups = texts.groupBy("group").agg(F.count("*").alias("n"))
     labels = propagate(groups, stage(shared_lines(texts), "shared-lines"), shards, rounds)
@@ -72,13 +72,13 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text", keep: list[s
         F.when(is_large, F.ceil(F.col("n") / (LARGE * total))).otherwise(1).alias("pieces"),
     )
     rows = own.withColumn("group", F.xxhash64("_text")).drop("_text").join(labels, "group")
-    spread = F.when(F.col("pieces") > 1, F.pmod(F.xxhash64(*kept), F.col("pieces"))).otherwise(0)
+    spread = F.when(F.col("pieces") > 1, F.pmod(F.xxhash64("row"), F.col("pieces"))).otherwise(0)
     rows = stage(rows.withColumn("bucket", F.struct("bucket", spread.alias("piece"))).drop("pieces"), "shard-rows")
     before = F.sum("count").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     offsets = rows.groupBy("bucket").count().select("bucket", F.coalesce(before, F.lit(0)).alias("before"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("group", F.xxhash64(*kept))) - 1
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("group", F.xxhash64("row"))) - 1
     placed = rows.withColumn("place", place).join(F.broadcast(offsets), "bucket").withColumn("place", F.col("place") + F.col("before"))
     shard = F.expr(f"place * {shards} div {max(1, total)}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     placed = placed.withColumn("shard", shard.cast("int"))
-    return placed.select(*kept, "shard", (F.col("place") - first).cast("bigint").alias("slot"), F.col("group").alias("text_group"))
+    return placed.select("row.*", "shard", (F.col("place") - first).cast("bigint").alias("slot"), F.col("group").alias("text_group"))
