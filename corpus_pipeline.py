@@ -7,6 +7,8 @@ lost executor costs a part of one stage only.  All stages but the last return th
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,25 +18,47 @@ from sensorlake.llm.storage import stage
 from sensorlake.sources.tables import read_table
 
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def carrying(apply):
+    """Let a stage see the columns of ``documents`` only; further ones travel in a struct, so their names can't clash."""
+
+    @functools.wraps(apply)
+    def stage_of(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        extra = [c for c in docs.columns if c not in COLUMNS]
+        own = docs.select(*COLUMNS, *([F.struct(*extra).alias("_extra")] if extra else []))
+        return apply(spark, own, sf_dir).select(*(F.col("_extra")[c].alias(c) if c in extra else c for c in docs.columns))
+
+    return stage_of
+
+
+@carrying
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read unlike trusted text of their language."""
     trusted = quality.trusted_ids(read_table(spark, sf_dir, "labels"))
     return quality.classify(docs, trusted).where("keep").select(*docs.columns)
 
 
+@carrying
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one row of it."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of its repeated rows.
+
+    Rows that share an id stay or go together; different texts among them, and among rows without an id, all stay.
+    """
     groups = simhash.near_duplicates(docs, words=4, distance=4)
     dropped = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
 
 
+@carrying
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, edited or not."""
     found = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
     return found.where(F.size("matches") == 0).select(*docs.columns)
 
 
+@carrying
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind; ``n_chars`` follows the new text."""
     found = personal_data.find_personal_data(docs, personal_data.train(docs))
