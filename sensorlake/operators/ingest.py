@@ -905,7 +905,7 @@ def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> Da
         except IngestStopped:
             raise
         except Exception as exc:  # a failed dataset job must not stop the other roots
-            parts.append(_failed_roots(spark, fmt.where(F.col("dataset_id") == dataset_id), f"{type(exc).__name__}: {exc}"[:500]))
+            parts.append(_failed_roots(spark, fmt.where(F.col("dataset_id") == dataset_id), f"{type(exc).__name__}: {exc}"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -55,10 +55,9 @@ def sequence_name(bag_path: Column) -> Column:
 
 
 def messages(bag_messages: DataFrame) -> DataFrame:
-    """Bag messages with normalized topic, ``sequence_name`` and ``msg_index``; copies kept once."""
+    """Bag messages with normalized topic, ``sequence_name`` and ``msg_index``."""
     return (
-        bag_messages.dropDuplicates(["bag_path", "topic", "idx"])
-        .withColumn("raw_topic", F.col("topic"))
+        bag_messages.withColumn("raw_topic", F.col("topic"))
         .withColumn("topic", normalize_topic(F.col("raw_topic")))
         .withColumn("sequence_name", sequence_name(F.col("bag_path")))
         .withColumn("msg_index", F.col("idx"))

@@ -11,11 +11,14 @@ by a single task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.session import shared_dir
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -80,10 +83,14 @@ def global_rank(df: DataFrame, order_cols: Sequence[str], out: str) -> DataFrame
     The rows are range-partitioned and sorted by Spark's distributed sort; each
     sorted partition ranks its own rows, and partition offsets come from the
     per-partition counts (one small row per partition).  No task ever holds
-    more than its own range.
+    more than its own range.  The sorted rows are written to the shared folder
+    once: ranges are drawn from a sample, and computing them a second time for
+    the counts could draw others.
     """
     part = "_rank_part"
-    ordered = df.repartitionByRange(*order_cols).withColumn(part, F.spark_partition_id())
+    path = f"{shared_dir(df.sparkSession)}/ranked-{uuid.uuid4().hex[:12]}"
+    df.repartitionByRange(*order_cols).withColumn(part, F.spark_partition_id()).write.parquet(path)
+    ordered = df.sparkSession.read.parquet(path)
     counts = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("_rank_n"))
     earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(part, F.coalesce(F.sum("_rank_n").over(earlier), F.lit(0)).alias("_rank_off"))

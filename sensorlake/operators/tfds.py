@@ -129,10 +129,10 @@ def episode_sequence_name(index: Column) -> Column:
 def episodes(records: DataFrame, manifests: DataFrame) -> DataFrame:
     """Episode records with ``root``, ``shard``, ``episode_index`` and ``sequence_name``.
 
-    Repeated records (same shard and ordinal) are copies and are kept once.
+    Each record stands in ``records`` once.
     """
     shard_name = file_name(F.col("shard_path"))
-    recs = records.dropDuplicates(["shard_path", "record_ordinal"]).select(
+    recs = records.select(
         parent_dir(F.col("shard_path"), 1).alias("root"),
         F.regexp_extract(shard_name, r"-(\d{5})-of-\d{5}$", 1).cast("int").alias("shard"),
         "shard_path",
@@ -168,6 +168,17 @@ def _alias(path: str) -> str:
     return path.replace(".", "__")
 
 
+def step_numbers() -> Column:
+    """The positions of an episode's steps, so that a null or short leaf leaves its steps in place."""
+    return F.when(F.col("n_steps") > 0, F.sequence(F.lit(1), F.col("n_steps").cast("int"))).otherwise(F.array().cast("array<int>"))
+
+
+def zip_leaves(leaves: dict[str, Column], schema: dict) -> Column:
+    """Leaves side by side with the step numbers; a null leaf counts as one without values."""
+    filled = [F.coalesce(c, F.array().cast(schema[n])).alias(n) for n, c in leaves.items()]
+    return F.arrays_zip(step_numbers().alias("_number"), *filled)
+
+
 def explode_leaves(eps: DataFrame, paths: list[str], carry: list[str] | None = None) -> DataFrame:
     """One row per step ``s < n_steps`` with each requested leaf's value at ``s`` (null when the leaf is short).
 
@@ -177,7 +188,7 @@ def explode_leaves(eps: DataFrame, paths: list[str], carry: list[str] | None = N
     carry = carry or []
     cols = [F.col(f"steps.{p}").alias(_alias(p)) for p in paths]
     base = eps.select("sequence_name", "episode_index", "n_steps", *carry, *cols)
-    zipped = F.arrays_zip(*[F.col(_alias(p)) for p in paths])
+    zipped = zip_leaves({_alias(p): F.col(_alias(p)) for p in paths}, {_alias(p): base.schema[_alias(p)].dataType for p in paths})
     return (
         base.select("sequence_name", "episode_index", "n_steps", *carry, F.posexplode(zipped).alias("step", "v"))
         .where(F.col("step") < F.col("n_steps"))
@@ -197,18 +208,14 @@ def explode_steps(eps: DataFrame) -> DataFrame:
     """One row per step with the step flags and the number of leaves too short to cover it."""
     steps_type = eps.schema["steps"].dataType
     leaves = leaf_paths(steps_type)
+    flags = ["is_first", "is_last", "is_terminal", "reward"]
     sizes = F.array(*[F.coalesce(F.size(F.col(f"steps.{p}")), F.lit(0)) for p in leaves])
     base = eps.select(
         "sequence_name",
         "episode_index",
         "n_steps",
         sizes.alias("sizes"),
-        F.arrays_zip(
-            F.col("steps.is_first").alias("is_first"),
-            F.col("steps.is_last").alias("is_last"),
-            F.col("steps.is_terminal").alias("is_terminal"),
-            F.col("steps.reward").alias("reward"),
-        ).alias("z"),
+        zip_leaves({n: F.col(f"steps.{n}") for n in flags}, {n: steps_type[n].dataType for n in flags}).alias("z"),
     )
     return (
         base.select("sequence_name", "episode_index", "n_steps", "sizes", F.posexplode("z").alias("step", "v"))

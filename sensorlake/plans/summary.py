@@ -17,9 +17,10 @@ def episode_pose_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregates (``count``, ``min``/``max``, ``max_by``), so a very long episode
     is combined map-side and never gathered into one task.
     """
-    poses = droid.pose_messages(droid.staged_steps(read_table(spark, tables_dir, "droid_steps"))).where(
-        F.col("topic") == "/observation/state/cartesian_position"
-    )
+    steps = droid.staged_steps(read_table(spark, tables_dir, "droid_steps"))
+    # Files of one name in two folders give equal sequence names, so the file and episode travel along in the name's place.
+    named = steps.withColumn("sequence_name", F.struct("source_path", "episode_index", "sequence_name"))
+    poses = droid.pose_messages(named).where(F.col("topic") == "/observation/state/cartesian_position")
     last = F.max_by(F.col("data.orientation"), F.col("msg_index"))
     return poses.groupBy("sequence_name").agg(
         F.count(F.lit(1)).alias("poses"),
@@ -27,7 +28,7 @@ def episode_pose_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("malformed"), F.lit(1))).alias("malformed"),
         last.alias("final_orientation"),
     ).select(
-        "sequence_name",
+        "sequence_name.sequence_name",
         "poses",
         "duration_ns",
         "malformed",

@@ -75,7 +75,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """Read a Parquet table, or an empty frame of ``schema`` when nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
