@@ -27,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NONE = np.int32(2**31 - 1)
 #: Longer pieces are merged one by one with a heap, as a matrix would take a round for each of their bytes.
 LONGEST_ROW = 512
-PIECES_KEPT = 1 << 20
+PIECES_KEPT = 1 << 18
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -42,8 +42,9 @@ class PairTable:
 
     def __init__(self, tokens: list[bytes]) -> None:
         rank = {t: i for i, t in enumerate(tokens)}
-        found = [(a, b, i) for i, t in enumerate(tokens) for k in range(1, len(t)) if (a := rank.get(t[:k])) is not None and (b := rank.get(t[k:])) is not None]
-        a, b, made = np.array(found, np.int64).reshape(-1, 3).T
+        halves = ((rank.get(t[:k], -1), rank.get(t[k:], -1), i) for i, t in enumerate(tokens) for k in range(1, len(t)))
+        found = np.fromiter((x for own in halves if min(own) >= 0 for x in own), np.int64).reshape(-1, 3)
+        a, b, made = found.T
         self.bits = max(4, (2 * len(found)).bit_length())
         self.keys, self.made = np.full(1 << self.bits, -1, np.int64), np.full(1 << self.bits, NONE, np.int32)
         keys, slot = a << 32 | b, self.slot(a << 32 | b)
@@ -143,7 +144,7 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         pieces = [self.split.findall(t or "") for t in texts]
         if len(self.known) > PIECES_KEPT:
-            self.known.clear()
+            self.known = {}
         self.learn(set().union(*pieces).difference(self.known))
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
@@ -156,7 +157,7 @@ def _mapped(docs: DataFrame, source: str, out: str, keep: list[str] | None, make
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = make()
         for batch in batches:
-            for block in blocks(batch, "_source", 4 << 20):
+            for block in blocks(batch, "_source", 2 << 20):
                 made = pa.array(convert(block["_source"].to_pylist()), pa.binary())
                 yield pa.RecordBatch.from_arrays([*(block[c] for c in kept), made], names=[*kept, out])
 
