@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import components
+from sensorlake.llm.spread import join_groups, with_pieces
 from sensorlake.llm.storage import stage
 from sensorlake.llm.words import LOWER, SPACES
 
@@ -139,9 +140,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     all its rows lack one (then it is null).
     """
     rows = stage(fingerprints(docs, text, words, [doc_id]), "fingerprints")
-    groups = stage(rows.groupBy("fingerprint").agg(F.min(doc_id).alias("least")), "fingerprint-groups")
+    groups = stage(rows.groupBy("fingerprint").agg(F.min(doc_id).alias("least"), F.count("*").alias("n")), "fingerprint-groups")
     roots = components(near_links(groups.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
     joined = groups.join(roots, "fingerprint")
     named = joined.join(joined.groupBy("root").agg(F.min("least").alias("linked_id")), "root").select("fingerprint", "linked_id")
-    groups = groups.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("linked_id", "least").alias("component_id"))
-    return rows.join(groups, "fingerprint").select(doc_id, "fingerprint", "component_id")
+    groups = with_pieces(groups).join(named, "fingerprint", "left")
+    groups = stage(groups.select("fingerprint", "pieces", F.coalesce("linked_id", "least").alias("component_id")), "fingerprint-components")
+    return join_groups(rows, groups, "fingerprint", by=doc_id).select(doc_id, "fingerprint", "component_id")
