@@ -13,21 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.llm.spread import join_groups, per_piece, with_pieces
 from sensorlake.llm.storage import stage
 
 #: Shorter lines say little about what belongs together.
 LEAST_LINE = 40
 #: Room of a shard while labels move, as a multiple of its share.
 SLACK = 1.1
-#: Groups of more than this share of all rows are spread over tasks; there are at most 1 / share of them.
-LARGE = 0.001
 
 
 def shared_lines(docs: DataFrame) -> DataFrame:
-    """``(group, line)`` for each line that stands in at least two groups."""
+    """``(group, line)`` for each line that stands in at least two groups, with the line's ``pieces`` and the link's ``piece``."""
     lines = docs.select("group", F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= LEAST_LINE)
     pairs = stage(lines.select("group", F.xxhash64("line").alias("line")).distinct(), "text-lines")
-    return pairs.join(pairs.groupBy("line").count().where("count > 1").select("line"), "line").select("group", "line")
+    shared = stage(pairs.groupBy("line").agg(F.count("*").alias("n")).where("n > 1"), "line-counts")
+    return join_groups(pairs, with_pieces(shared), "line", by="group").select("group", "line", "pieces", "piece")
 
 
 def propagate(groups: DataFrame, links: DataFrame, shards: int, rounds: int) -> DataFrame:
@@ -35,9 +35,9 @@ def propagate(groups: DataFrame, links: DataFrame, shards: int, rounds: int) ->
     labels = stage(groups.withColumn("label", F.pmod(F.xxhash64("group"), F.lit(shards)).cast("int")), "shard-labels")
     room = SLACK * (labels.agg(F.sum("n")).first()[0] or 0) / shards
     for turn in range(rounds):
-        votes = links.join(labels, "group").groupBy("line", "label").count()
-        spoken = votes.groupBy("line").agg(F.max_by("label", F.struct("count", "label")).alias("wish"), (F.max("count") / F.sum("count")).alias("weight"))
-        wishes = links.join(spoken, "line").groupBy("group", "wish").agg(F.sum("weight").alias("weight"))
+        votes = links.join(labels, "group").groupBy("line", "pieces", "label").count()
+        spoken = votes.groupBy("line", "pieces").agg(F.max_by("label", F.struct("count", "label")).alias("wish"), (F.max("count") / F.sum("count")).alias("weight"))
+        wishes = links.join(per_piece(spoken).drop("pieces"), ["line", "piece"]).groupBy("group", "wish").agg(F.sum("weight").alias("weight"))
         wishes = wishes.groupBy("group").agg(F.max_by("wish", F.struct("weight", "wish")).alias("wish"))
         wanted = stage(labels.join(wishes, "group", "left").withColumn("wish", F.coalesce("wish", "label")), "shard-wishes")
         stay = F.when(F.col("wish") == F.col("label"), F.col("n")).otherwise(0)
@@ -63,17 +63,11 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text", keep: list[s
     total = labels.agg(F.sum("n")).first()[0] or 0
     # Documents are ordered within buckets and buckets among each other.
     fine = 4 * max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)
-    is_large = F.col("n") > LARGE * total
-    labels = labels.select(
-        "group",
-        F.struct(
-            "label", F.pmod(F.xxhash64("group", F.lit("bucket")), F.lit(fine)).alias("part"), F.when(is_large, F.col("group")).alias("large")
-        ).alias("bucket"),
-        F.when(is_large, F.ceil(F.col("n") / (LARGE * total))).otherwise(1).alias("pieces"),
-    )
-    rows = own.withColumn("group", F.xxhash64("_text")).drop("_text").join(labels, "group")
-    spread = F.when(F.col("pieces") > 1, F.pmod(F.xxhash64("row"), F.col("pieces"))).otherwise(0)
-    rows = stage(rows.withColumn("bucket", F.struct("bucket", spread.alias("piece"))).drop("pieces"), "shard-rows")
+    part = F.pmod(F.xxhash64("group", F.lit("bucket")), F.lit(fine)).alias("part")
+    bucket = F.struct("label", part, F.when(F.col("pieces") > 1, F.col("group")).alias("large"))
+    labels = with_pieces(labels).select("group", bucket.alias("bucket"), "pieces")
+    rows = join_groups(own.withColumn("group", F.xxhash64("_text")).drop("_text"), labels, "group", by="row")
+    rows = stage(rows.select("row", "group", F.struct("bucket", "piece").alias("bucket")), "shard-rows")
     before = F.sum("count").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     offsets = rows.groupBy("bucket").count().select("bucket", F.coalesce(before, F.lit(0)).alias("before"))
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("group", F.xxhash64("row"))) - 1
