@@ -101,8 +101,14 @@ def sequence_rows(steps: DataFrame) -> DataFrame:
 
 
 def quarantined_rows(steps: DataFrame) -> DataFrame:
-    """Step rows of data files that cannot belong to any sequence (null ``episode_index``)."""
-    return steps.where(is_data_file(F.col("source_path")) & F.col("episode_index").isNull())
+    """Rejects for step rows of data files that cannot belong to any sequence (null ``episode_index``)."""
+    return steps.where(is_data_file(F.col("source_path")) & F.col("episode_index").isNull()).select(
+        F.lit(None).cast("string").alias("sequence_name"),
+        F.lit(None).cast("string").alias("topic"),
+        F.col("row_index").alias("msg_index"),
+        "source_path",
+        F.lit("null episode_index").alias("error"),
+    )
 
 
 def staged_steps(steps: DataFrame) -> DataFrame:
@@ -382,7 +388,7 @@ def align_episode_frames(steps: DataFrame, frames: DataFrame, staged: DataFrame
         .join(matched, "source_path")
         .withColumn("frame_idx", F.col("seq_min") - F.col("file_min") + F.col("msg_index"))
     )
-    images = frames.select("video_path", "frame_idx", "image").dropDuplicates(["video_path", "frame_idx"])
+    images = frames.select("video_path", "frame_idx", "image")
     return wanted.join(images, ["video_path", "frame_idx"]).select(
         "sequence_name",
         F.col("camera"),

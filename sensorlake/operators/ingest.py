@@ -35,8 +35,8 @@ from sensorlake.operators import reassemble as rs
 from sensorlake.operators.files import discover_files, with_rel_path
 from sensorlake.sources import warehouse as wh
 
-# Largest key table (one row per recording) that is broadcast to filter big tables.
-BROADCAST_KEY_ROWS = 2_000_000
+# Error of a sequence that was written but is missing from the catalog afterwards.
+NOT_LISTED = "not listed after publication"
 # Message-type tables written at the same time by one job.
 MAX_CONCURRENT_WRITES = 4
 
@@ -85,15 +85,6 @@ class Run:
             raise IngestStopped(f"run {self.run_id} stopped before publishing, after {self.writes} message writes")
 
 
-def keys_side(df: DataFrame) -> DataFrame:
-    """Broadcast a key table (one row per recording) when its row count is proven small.
-
-    Beyond the bound the plain frame is returned and Spark shuffles both sides.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= BROADCAST_KEY_ROWS else df
-
-
 def existing_names(run: Run, stored: DataFrame) -> DataFrame:
     """Names stored by earlier runs plus names other runs already published in this warehouse.
 
@@ -184,8 +175,7 @@ def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: Dat
         f"droid_decisions/{run.run_id}",
     )
     chosen = decided.where(F.col("decision") == "ingest").select("source_path", "episode_index")
-    chosen_keys = keys_side(chosen)
-    steps_in = steps.join(chosen_keys, droid.SEQUENCE_KEYS, "left_semi")
+    steps_in = steps.join(chosen, droid.SEQUENCE_KEYS, "left_semi")
     staged = wh.checkpoint_table(spark, droid.staged_steps(steps_in), run.warehouse, f"droid_staged/{run.run_id}")
 
     scalars = droid.scalar_as_typed(droid.scalar_messages(staged))
@@ -208,13 +198,6 @@ def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: Dat
     declared = ingested.select("sequence_name", "rows", F.inline(topic_rows)).withColumn(
         "expected_count", F.when(F.col("ontology") != "CompressedImage", F.col("rows"))
     )
-    quarantined = droid.quarantined_rows(steps).select(
-        F.lit(None).cast("string").alias("sequence_name"),
-        F.lit(None).cast("string").alias("topic"),
-        F.col("row_index").alias("msg_index"),
-        "source_path",
-        F.lit("null episode_index").alias("error"),
-    )
     published = ingested.join(meta.select("source_path", "episode_index", *droid.METADATA_COLUMNS, "is_episode_successful"), droid.SEQUENCE_KEYS, "left")
     details = F.map_concat(
         F.create_map(F.lit("episode_index"), F.col("episode_index").cast("string")),
@@ -235,7 +218,7 @@ def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: Dat
         cat.base_metadata(droid.DATASET_ID, "file", F.col("source_path")).alias("metadata"),
         details.alias("details"),
     )
-    topics = _publish(run, droid.DATASET_ID, catalog_out, declared, [o for o, _ in writes], quarantined)
+    topics = _publish(run, droid.DATASET_ID, catalog_out, declared, [o for o, _ in writes], droid.quarantined_rows(steps))
 
     per_seq = topics.groupBy("sequence_name").agg(
         F.sum("message_count").alias("message_count"), F.count(F.lit(1)).cast("int").alias("topic_count")
@@ -323,7 +306,7 @@ def ingest_recordings(
     decided = wh.checkpoint_table(
         spark, cat.skip_decisions(candidates, existing_names(run, stored)), run.warehouse, f"h5_decisions/{run.run_id}"
     )
-    chosen = keys_side(decided.where(F.col("decision") == "ingest").select(F.col("source_path").alias("source_file")))
+    chosen = decided.where(F.col("decision") == "ingest").select(F.col("source_path").alias("source_file"))
 
     def only(df: DataFrame) -> DataFrame:
         return df.join(chosen, "source_file", "left_semi")
@@ -343,19 +326,9 @@ def ingest_recordings(
     run.write_all(writes, rs.DATASET_ID)
 
     # Records cut off because a field row is missing go to rejects.
-    bad = rs.first_bad_rows(c, a).select("source_file", "clock", "topic", F.col("first_missing").alias("cut"))
-    cut_rows = (
-        rs.clean_clocks(c)
-        .join(bad.where(F.col("cut").isNotNull()), ["source_file", "clock"])
-        .where(F.col("idx") >= F.col("cut"))
-        .select(
-            rs.sequence_name(F.col("source_file")).alias("sequence_name"),
-            F.concat(F.lit("robot_state/"), F.col("topic")).alias("topic"),
-            F.col("idx").alias("msg_index"),
-            F.col("source_file").alias("source_path"),
-            F.lit("missing_row").alias("error"),
-        )
-    )
+    # A wrong width doesn't end a topic here; such records are kept as they are.
+    cuts = rs.topic_cuts(rs.first_bad_rows(c, a).withColumn("first_bad_width", F.lit(None).cast("long")))
+    cut_rows = rs.rejected_records(c, cuts)
     expected = rs_expected_counts(c, a, only(events), only(audio), only(segments), chosen).withColumnRenamed(
         "expected", "expected_count"
     )
@@ -454,7 +427,7 @@ def rs_expected_counts(
     closed form of the first and last event time); audio: chunk count from the
     sample count; segments: two boundaries per kept segment.
     """
-    clock_len = rs.clean_clocks(clocks).groupBy("source_file", "clock").agg(F.count(F.lit(1)).alias("n"))
+    clock_len = clocks.groupBy("source_file", "clock").agg(F.count(F.lit(1)).alias("n"))
     robot = clock_len.join(
         F.broadcast(clocks.sparkSession.createDataFrame(
             [(f"robot_state/{t}", clock) for t, (clock, _, _) in rs.ROBOT_TOPICS.items()]
@@ -513,9 +486,7 @@ def ingest_shards(run: Run, records: DataFrame, manifests: DataFrame, files: Dat
     decided = wh.checkpoint_table(
         spark, cat.skip_decisions(catalog_rows, existing_names(run, stored)), run.warehouse, f"rt1_decisions/{run.run_id}"
     )
-    chosen = keys_side(
-        decided.where(F.col("decision") == "ingest").select(F.col("source_path").alias("shard_path"), "episode_index")
-    )
+    chosen = decided.where(F.col("decision") == "ingest").select(F.col("source_path").alias("shard_path"), "episode_index")
     eps_in = eps.join(chosen, ["shard_path", "episode_index"], "left_semi")
 
     writes = shard_messages(eps_in)
@@ -733,7 +704,7 @@ def ingest_bags(run: Run, bag_messages: DataFrame, files: DataFrame, stored: Dat
     """
     spark = run.spark
     bags = bag_file_table(files)
-    msgs = mml.messages(bag_messages.join(keys_side(bags.select("bag_path")), "bag_path", "left_semi"))
+    msgs = mml.messages(bag_messages.join(bags.select("bag_path"), "bag_path", "left_semi"))
     requested = msgs.where(F.col("topic").isin(mml.REQUESTED_TOPICS))
     per_bag = wh.checkpoint_table(
         spark,
@@ -761,14 +732,13 @@ def ingest_bags(run: Run, bag_messages: DataFrame, files: DataFrame, stored: Dat
         f"bag_decisions/{run.run_id}",
     )
     will = (F.col("decision") == "ingest") & (F.coalesce("n_messages", F.lit(0)) > 0) & (F.coalesce("topics_found", F.lit(0)) > 0)
-    chosen = keys_side(decided.where(will).select(F.col("source_path").alias("bag_path")))
+    chosen = decided.where(will).select(F.col("source_path").alias("bag_path"))
     writes, rejects = bag_messages_by_type(requested.join(chosen, "bag_path", "left_semi"))
     run.write_all(writes, mml.DATASET_ID)
     declared = (
         requested.join(chosen, "bag_path", "left_semi")
-        .groupBy("sequence_name", "topic", "msgtype")
-        .agg(F.count(F.lit(1)).alias("expected_count"))
-        .select("sequence_name", "topic", mml.route(F.col("topic"), F.col("msgtype")).alias("ontology"), "expected_count")
+        .groupBy("sequence_name", "topic")
+        .agg(F.min(mml.route(F.col("topic"), F.col("msgtype"))).alias("ontology"), F.count(F.lit(1)).alias("expected_count"))
     )
     catalog_out = decided.where(will).select(
         "sequence_name",
@@ -807,7 +777,7 @@ def ingest_bags(run: Run, bag_messages: DataFrame, files: DataFrame, stored: Dat
             F.coalesce("length", F.lit(0)).cast("long").alias("local_bytes"),
             F.when(F.coalesce("n_messages", F.lit(0)) == 0, F.lit("no messages"))
             .when(F.col("decision") == "skip_duplicate", F.lit("duplicate name"))
-            .when(will & F.col("listed").isNull(), F.lit("not listed after publication"))
+            .when(will & F.col("listed").isNull(), F.lit(NOT_LISTED))
             .alias("error"),
         )
     )
@@ -842,70 +812,48 @@ def manifests_under(manifests: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> DataFrame:
-    """Run every dataset job over the roots detected as its format; failures stay per root.
+    """Ingest every root as its dataset; a root that fails stops no other.
 
-    ``formats`` has ``root, dataset_id`` (null when no format matched); it has
-    one row per root, so it is materialized and broadcast.  Jobs run in a
-    fixed order (step tables, recordings, shards, bags); a name written by an
-    earlier job of the run is skipped by later ones.  A job that raises marks
-    its roots failed and the next job runs.
+    ``formats`` has ``root, dataset_id`` (null when no format matched).  All roots of a dataset are ingested by one job.
+    Only if it raises are they ingested one by one, each as a run of its own, and those that raise again are reported failed.
     """
-    spark = run.spark
-    files = tables["recording_files"]
+    spark, stored = run.spark, tables["stored_sequences"]
     fmt = wh.checkpoint_table(spark, formats, run.warehouse, f"formats/{run.run_id}")
     parts = [_failed_roots(spark, fmt.where(F.col("dataset_id").isNull()), "no dataset format matched")]
 
-    def roots_of(dataset_id: str) -> DataFrame:
-        return keys_side(fmt.where(F.col("dataset_id") == dataset_id).select("root"))
-
-    def files_of(dataset_id: str) -> DataFrame:
-        return files.join(roots_of(dataset_id), "root", "left_semi")
-
-    def step_rows() -> DataFrame:
-        listed = files_of(droid.DATASET_ID).select(F.col("path").alias("source_path"), F.col("root").alias("_listed"))
+    def step_rows(files: DataFrame, roots: DataFrame) -> DataFrame:
+        listed = files.select(F.col("path").alias("source_path"), F.col("root").alias("_listed"))
         steps = tables["droid_steps"].join(listed, "source_path", "left")
-        droid_roots = roots_of(droid.DATASET_ID).withColumn("_ok", F.lit(True))
         steps = steps.withColumn("root", F.coalesce("_listed", parent_dir(F.col("source_path"), 3)))
-        return steps.join(droid_roots, "root", "left").where(F.col("_ok")).drop("_listed", "_ok", "root")
+        return steps.join(roots, "root", "left_semi").drop("_listed", "root")
 
-    jobs = [
-        (droid.DATASET_ID, lambda: ingest_step_tables(run, step_rows(), tables["video_frames"], files_of(droid.DATASET_ID), tables["stored_sequences"])),
-        (
-            rs.DATASET_ID,
-            lambda: ingest_recordings(
-                run, recording_file_table(files_of(rs.DATASET_ID)), tables, tables["video_frames"], tables["stored_sequences"]
-            ),
-        ),
-        (
-            tfds.DATASET_ID,
-            lambda: ingest_shards(
-                run,
-                tables["rt1_episodes"],
-                manifests_under(tables["tfds_manifests"], files_of(tfds.DATASET_ID)),
-                files_of(tfds.DATASET_ID),
-                tables["stored_sequences"],
-            ),
+    jobs = {
+        droid.DATASET_ID: lambda run, files, roots: ingest_step_tables(run, step_rows(files, roots), tables["video_frames"], files, stored),
+        rs.DATASET_ID: lambda run, files, roots: ingest_recordings(run, recording_file_table(files), tables, tables["video_frames"], stored),
+        tfds.DATASET_ID: lambda run, files, roots: ingest_shards(
+            run, tables["rt1_episodes"], manifests_under(tables["tfds_manifests"], files), files, stored
         ),
-        (mml.DATASET_ID, lambda: ingest_bags(run, tables["bag_messages"], files_of(mml.DATASET_ID), tables["stored_sequences"])),
-    ]
-    for dataset_id, job in jobs:
+        mml.DATASET_ID: lambda run, files, roots: ingest_bags(run, tables["bag_messages"], files, stored),
+    }
+
+    def ingest_roots(dataset_id: str, own_run: Run, roots: DataFrame) -> DataFrame:
+        rows = jobs[dataset_id](own_run, tables["recording_files"].join(roots, "root", "left_semi"), roots.select("root"))
+        counts = [F.col(c).cast("long").alias(c) for c in ("message_count", "local_bytes")]
+        return rows.select("root", F.lit(dataset_id).alias("dataset_id"), "sequence_name", "status", *counts, "error")
+
+    for dataset_id in jobs:
+        roots = fmt.where(F.col("dataset_id") == dataset_id)
         try:
-            rows = job()
-            parts.append(
-                rows.select(
-                    "root",
-                    F.lit(dataset_id).alias("dataset_id"),
-                    "sequence_name",
-                    "status",
-                    F.col("message_count").cast("long").alias("message_count"),
-                    F.col("local_bytes").cast("long").alias("local_bytes"),
-                    "error",
-                )
-            )
+            parts.append(ingest_roots(dataset_id, run, roots))
         except IngestStopped:
             raise
-        except Exception as exc:  # a failed dataset job must not stop the other roots
-            parts.append(_failed_roots(spark, fmt.where(F.col("dataset_id") == dataset_id), f"{type(exc).__name__}: {exc}"))
+        except Exception:  # find the roots that are to blame
+            for n, row in enumerate(roots.select("root").orderBy("root").collect()):  # a dataset has a handful of roots
+                one = roots.where(F.col("root") == row["root"])
+                try:
+                    parts.append(ingest_roots(dataset_id, Run(spark, run.warehouse, f"{run.run_id}-{dataset_id}-{n}"), one))
+                except Exception as error:
+                    parts.append(_failed_roots(spark, one, f"{type(error).__name__}: {error}"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -8,10 +8,11 @@ matters because torque commands and tactile frames share one ROS type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.names import file_stem, normalize_topic, topic_error
+from sensorlake.operators.ordering import DEFAULT_BLOCK
 from sensorlake.schemas import AUDIO_CODING_FORMATS
 
 DATASET_ID = "mml"
@@ -226,13 +227,18 @@ def tactile_grid(msgs: DataFrame, cols: int = 8) -> DataFrame:
 def topic_rate_quantiles(msgs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Inter-message gaps per normalized topic: exact count, approximate p50, p90 and p99.
 
-    Consecutive messages are paired by an equi-join on the next position (no
-    per-topic sort in one task); quantiles use ``percentile_approx`` with a
+    A message follows the one before it in ``idx``, also across missing positions.
+    Topics are cut into blocks of positions, and the last time of a block is
+    carried to the next, so no topic is sorted in one task.  Quantiles have a
     relative rank error of ``1 / accuracy``.
     """
-    m = msgs.select("bag_path", "topic", "idx", "timestamp_ns")
-    nxt = m.select("bag_path", "topic", (F.col("idx") - 1).alias("idx"), F.col("timestamp_ns").alias("next_ns"))
-    gaps = m.join(nxt, ["bag_path", "topic", "idx"]).select("topic", (F.col("next_ns") - F.col("timestamp_ns")).alias("gap"))
+    topic = ["bag_path", "topic"]
+    m = msgs.select(*topic, "idx", "timestamp_ns", F.floor(F.col("idx") / DEFAULT_BLOCK).alias("block"))
+    ends = m.groupBy(*topic, "block").agg(F.max(F.struct("idx", "timestamp_ns"))["timestamp_ns"].alias("end_ns"))
+    ends = ends.withColumn("carried_ns", F.lag("end_ns").over(Window.partitionBy(*topic).orderBy("block")))
+    before = F.lag("timestamp_ns").over(Window.partitionBy(*topic, "block").orderBy("idx", "timestamp_ns"))
+    gap = F.col("timestamp_ns") - F.coalesce("before_ns", "carried_ns")
+    gaps = m.withColumn("before_ns", before).join(ends, [*topic, "block"]).select("topic", gap.alias("gap")).where("gap is not null")
     q = F.percentile_approx("gap", [0.5, 0.9, 0.99], accuracy)
     return gaps.groupBy("topic").agg(F.count(F.lit(1)).alias("n_gaps"), q.alias("q")).select(
         "topic",

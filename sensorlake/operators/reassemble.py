@@ -21,7 +21,7 @@ from sensorlake.functions.geometry import quaternion, vec3
 from sensorlake.functions.names import file_name, file_stem
 from sensorlake.functions.time import seconds_to_ns, seconds_to_ns_rounded
 from sensorlake.operators.ordering import running_sum_in_group
-from sensorlake.operators.timeseries import asof_backward, interval_lookup
+from sensorlake.operators.timeseries import DEFAULT_BUCKET_NS, asof_backward, interval_lookup
 
 DATASET_ID = "reassemble"
 
@@ -91,15 +91,6 @@ def sequence_name(source_file: Column) -> Column:
     return F.concat(F.lit("reassemble_"), file_stem(source_file))
 
 
-def clean_clocks(clocks: DataFrame) -> DataFrame:
-    """Clock samples with repeated copies removed (a copy has the same file, clock and position)."""
-    return clocks.dropDuplicates(["source_file", "clock", "idx"])
-
-
-def clean_arrays(arrays: DataFrame) -> DataFrame:
-    return arrays.dropDuplicates(["source_file", "array_path", "idx"])
-
-
 def _topic_fields(spark_df: DataFrame) -> DataFrame:
     """Static (topic, clock, array_path, field, width) rows of the robot topics."""
     rows = [
@@ -119,7 +110,7 @@ def first_bad_rows(clocks: DataFrame, arrays: DataFrame) -> DataFrame:
     sorted in one task).
     """
     fields = F.broadcast(_topic_fields(arrays))
-    arr = clean_arrays(arrays).select("source_file", "array_path", "idx", F.size("values").alias("n"))
+    arr = arrays.select("source_file", "array_path", "idx", F.size("values").alias("n"))
     pos = arr.select("source_file", "array_path", "idx")
     succ_missing = (
         pos.alias("a")
@@ -139,7 +130,7 @@ def first_bad_rows(clocks: DataFrame, arrays: DataFrame) -> DataFrame:
         .agg(F.min("idx").alias("bad_width"))
     )
     files_with_clock = (
-        clean_clocks(clocks)
+        clocks
         .groupBy("source_file", "clock")
         .agg(F.count(F.lit(1)).alias("clock_len"))
         .join(fields.select("topic", "clock").distinct(), "clock")
@@ -156,34 +147,32 @@ def first_bad_rows(clocks: DataFrame, arrays: DataFrame) -> DataFrame:
     )
 
 
-def isolate_topic_errors(clocks: DataFrame, arrays: DataFrame) -> DataFrame:
-    """Kept and rejected record counts per robot topic; a topic stops at its first bad record."""
-    bad = first_bad_rows(clocks, arrays)
-    cut = F.least(F.col("first_missing"), F.col("first_bad_width"))
-    clock_pos = clean_clocks(clocks).select("source_file", "clock", "idx")
-    kept = (
-        clock_pos.join(bad.select("source_file", "clock", "topic", cut.alias("cut")), ["source_file", "clock"])
-        .where(F.col("cut").isNull() | (F.col("idx") < F.col("cut")))
-        .groupBy("source_file", "topic")
-        .agg(F.count(F.lit(1)).alias("kept"))
-    )
-    error = (
-        F.when(F.col("first_missing").isNotNull() & (F.col("first_missing") < F.col("clock_len"))
-               & (F.col("first_bad_width").isNull() | (F.col("first_missing") < F.col("first_bad_width"))), F.lit("missing_row"))
-        .when(F.col("first_bad_width").isNotNull() & (F.col("first_bad_width") < F.col("clock_len")), F.lit("bad_width"))
-    )
-    return (
-        bad.join(kept, ["source_file", "topic"], "left")
-        .select(
-            "source_file",
-            "topic",
-            F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
-            (F.col("clock_len") - F.coalesce("kept", F.lit(0))).cast("long").alias("rejected"),
-            error.alias("first_error"),
-        )
+def topic_cuts(bad: DataFrame) -> DataFrame:
+    """Where each robot topic of :func:`first_bad_rows` stops (``cut``, null if it doesn't) and why (``error``)."""
+    within = lambda c: F.when(F.col(c) < F.col("clock_len"), F.col(c))
+    missing, width = within("first_missing"), within("first_bad_width")
+    error = F.when(missing.isNotNull() & (width.isNull() | (missing <= width)), F.lit("missing_row")).when(width.isNotNull(), F.lit("bad_width"))
+    return bad.select("source_file", "clock", "topic", "clock_len", F.least(missing, width).alias("cut"), error.alias("error"))
+
+
+def rejected_records(clocks: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The clock samples from each topic's ``cut`` on, with the error that ended the topic."""
+    rest = clocks.join(cuts.where(F.col("cut").isNotNull()), ["source_file", "clock"]).where(F.col("idx") >= F.col("cut"))
+    return rest.select(
+        sequence_name(F.col("source_file")).alias("sequence_name"),
+        F.concat(F.lit("robot_state/"), F.col("topic")).alias("topic"),
+        F.col("idx").alias("msg_index"),
+        F.col("source_file").alias("source_path"),
+        "error",
     )
 
 
+def isolate_topic_errors(cuts: DataFrame) -> DataFrame:
+    """Kept and rejected record counts per robot topic; a topic stops at its first bad record."""
+    kept = F.coalesce("cut", "clock_len").cast("long")
+    return cuts.select("source_file", "topic", kept.alias("kept"), (F.col("clock_len") - kept).alias("rejected"), F.col("error").alias("first_error"))
+
+
 def zip_by_position(clocks: DataFrame, arrays: DataFrame, stop_at_bad_width: bool = False) -> DataFrame:
     """Clock samples paired with the same-position row of every field array of their robot topic.
 
@@ -195,12 +184,12 @@ def zip_by_position(clocks: DataFrame, arrays: DataFrame, stop_at_bad_width: boo
     bad = first_bad_rows(clocks, arrays)
     cut = F.least("first_missing", "first_bad_width") if stop_at_bad_width else F.col("first_missing")
     clock_rows = (
-        clean_clocks(clocks)
+        clocks
         .join(bad.select("source_file", "clock", "topic", cut.alias("cut")), ["source_file", "clock"])
         .where(F.col("cut").isNull() | (F.col("idx") < F.col("cut")))
     )
     values = (
-        clean_arrays(arrays)
+        arrays
         .join(fields.select("topic", "array_path", "field"), "array_path")
         .groupBy("source_file", "topic", "idx")
         .agg(F.map_from_entries(F.collect_list(F.struct("field", "values"))).alias("fields"))
@@ -330,15 +319,17 @@ def event_windows(events: DataFrame) -> DataFrame:
     )
 
 
-def event_rate_stats(windows: DataFrame) -> DataFrame:
+def event_rate_stats(events: DataFrame) -> DataFrame:
     """Per file: windows, empty windows, events, mean and maximum events per window."""
-    n = F.size("events")
-    return windows.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("windows"),
-        F.count_if(n == 0).alias("empty_windows"),
-        F.sum(n).cast("long").alias("events"),
-        (F.sum(n) / F.count(F.lit(1))).alias("mean_per_window"),
-        F.max(n).cast("long").alias("max_per_window"),
+    filled = _windowed(events).groupBy("source_file", "window_index").agg(F.count("*").alias("n"))
+    totals = filled.groupBy("source_file").agg(F.count("*").alias("filled"), F.sum("n").alias("events"), F.max("n").alias("max_per_window"))
+    return event_bounds(events).join(totals, "source_file").select(
+        "source_file",
+        F.col("n_windows").alias("windows"),
+        (F.col("n_windows") - F.col("filled")).alias("empty_windows"),
+        "events",
+        (F.col("events") / F.col("n_windows")).alias("mean_per_window"),
+        "max_per_window",
     )
 
 
@@ -413,7 +404,7 @@ def chunk_audio(audio: DataFrame, clocks: DataFrame, max_chunk_bytes: int = MAX_
     track; chunk bytes are cut from the blocks with ``substring`` and joined in
     order with ``listagg``, so no track is ever concatenated whole.
     """
-    blocks = audio.dropDuplicates(["source_file", "topic", "first_sample"]).select(
+    blocks = audio.select(
         "source_file",
         "topic",
         "first_sample",
@@ -429,7 +420,7 @@ def chunk_audio(audio: DataFrame, clocks: DataFrame, max_chunk_bytes: int = MAX_
     )
     camera = F.create_map(*[x for a, c in AUDIO_TOPICS.items() for x in (F.lit(a), F.lit(c))])
     span = (
-        clean_clocks(clocks)
+        clocks
         .groupBy("source_file", "clock")
         .agg(F.min("seconds").alias("first"), F.max("seconds").alias("last"))
     )
@@ -479,14 +470,14 @@ def chunk_counts(audio: DataFrame, clocks: DataFrame, max_chunk_bytes: int = MAX
 
     Tracks without their camera clock or without samples yield none.
     """
-    blocks = audio.dropDuplicates(["source_file", "topic", "first_sample"]).select(
+    blocks = audio.select(
         "source_file", "topic", (F.col("itemsize") * F.col("channels")).alias("bps"), F.length("pcm").alias("nbytes")
     )
     tracks = blocks.groupBy("source_file", "topic").agg(
         F.sum(F.expr("nbytes div bps")).cast("long").alias("samples"), F.first("bps").alias("bps")
     )
     camera = F.create_map(*[x for a, c in AUDIO_TOPICS.items() for x in (F.lit(a), F.lit(c))])
-    has_clock = clean_clocks(clocks).select("source_file", "clock").distinct()
+    has_clock = clocks.select("source_file", "clock").distinct()
     per_chunk = F.greatest(F.lit(1), F.expr(f"{max_chunk_bytes} div bps")).cast("long")
     return (
         tracks.withColumn("clock", camera[F.col("topic")])
@@ -586,7 +577,6 @@ def camera_frames(frames: DataFrame) -> DataFrame:
     cam = file_name(F.col("video_path"))
     return (
         frames.where(cam.isin(CAMERAS))
-        .dropDuplicates(["video_path", "frame_idx"])
         .withColumn("camera", cam)
         .withColumn("source_file", F.regexp_extract("video_path", r"^(.*)/[^/]*$", 1))
     )
@@ -594,7 +584,7 @@ def camera_frames(frames: DataFrame) -> DataFrame:
 
 def frame_timestamps(frames: DataFrame, clocks: DataFrame) -> DataFrame:
     """Frame time: the camera clock at the frame's position, else the container time, else 0."""
-    clk = clean_clocks(clocks).select(
+    clk = clocks.select(
         "source_file", F.col("clock").alias("camera"), F.col("idx").alias("frame_idx"), F.col("seconds").alias("clock_s")
     )
     cams = camera_frames(frames)
@@ -658,7 +648,7 @@ def missing_sources(h5_files: DataFrame, available: DataFrame) -> DataFrame:
 
 def sync_hold(clocks: DataFrame, joint_state: DataFrame, clock: str = "hand") -> DataFrame:
     """Each sample of a camera clock with the latest joint-state message at or before it."""
-    left = clean_clocks(clocks).where(F.col("clock") == clock).select(
+    left = clocks.where(F.col("clock") == clock).select(
         "source_file", "idx", seconds_to_ns(F.col("seconds")).alias("timestamp_ns")
     )
     right = joint_state.select(
@@ -671,19 +661,60 @@ def sync_hold(clocks: DataFrame, joint_state: DataFrame, clock: str = "hand") ->
     return held.withColumn("lag_ns", F.col("timestamp_ns") - F.col("joint_timestamp_ns"))
 
 
-def label_by_segment(poses: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Each pose message with the top-level segment whose [start, end) contains it (lowest key wins)."""
-    parents = boundaries.where(F.col("child_key").isNull()).groupBy("source_file", "segment_key").agg(
+def top_level_segments(boundaries: DataFrame) -> DataFrame:
+    """``source_file, segment_key, start_ns, end_ns, success`` of the segments without a parent."""
+    return boundaries.where(F.col("child_key").isNull()).groupBy("source_file", "segment_key").agg(
         F.min_by("timestamp_ns", "msg_index").alias("start_ns"),
         F.max_by("timestamp_ns", "msg_index").alias("end_ns"),
         F.first("success").alias("success"),
-    ).withColumn("key_num", _int_key("segment_key"))
+    )
+
+
+def label_by_segment(poses: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Each pose message with the top-level segment whose [start, end) contains it (lowest key wins)."""
+    parents = top_level_segments(boundaries).withColumn("key_num", _int_key("segment_key"))
     return interval_lookup(
         poses, parents, ["source_file"], ["sequence_name", "msg_index"], "timestamp_ns", "start_ns", "end_ns",
         "key_num", ["segment_key", "success"],
     ).select("sequence_name", "msg_index", "timestamp_ns", "segment_key", "success")
 
 
+def grasp_profile(boundaries: DataFrame, state: DataFrame, events: DataFrame) -> DataFrame:
+    """Duration, peak force, distance moved and camera events of every top-level segment.
+
+    Messages with a null or NaN among their three numbers are left out.  Segments and
+    messages meet in slices of time, so no recording is joined as a whole.
+    """
+    key = ["source_file", "segment_key"]
+    segments = top_level_segments(boundaries)
+    slice_of = lambda t: F.floor(t / DEFAULT_BUCKET_NS)
+    touched = F.explode(F.sequence(slice_of(F.col("start_ns")), slice_of(F.col("end_ns") - 1)))
+    sliced = segments.where("end_ns > start_ns").select(*key, "start_ns", "end_ns", touched.alias("slice"))
+
+    def inside(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slice", slice_of(F.col("t"))).join(sliced, ["source_file", "slice"]).where("start_ns <= t and t < end_ns")
+
+    def vectors(topic: str, field: str) -> DataFrame:
+        known = F.forall(F.array(*(F.col(f"v.{c}") for c in "xyz")), lambda x: x.isNotNull() & ~F.isnan(x))
+        rows = state.where(F.col("topic") == f"robot_state/{topic}")
+        return rows.select("source_file", "msg_index", F.col("timestamp_ns").alias("t"), F.col(field).alias("v")).where(known)
+
+    size = lambda x, y, z: F.sqrt(x * x + y * y + z * z)
+    force = inside(vectors("measured_force_torque", "force")).groupBy(*key).agg(F.max(size(*(F.col(f"v.{c}") for c in "xyz"))).alias("peak_force"))
+    before = F.lag("v").over(Window.partitionBy(*key).orderBy("msg_index"))
+    steps = inside(vectors("pose", "position")).withColumn("before", before)
+    path = steps.groupBy(*key).agg(F.sum(size(*(F.col(f"v.{c}") - F.col(f"before.{c}") for c in "xyz"))).alias("path_length"))
+    seen = inside(events.select("source_file", seconds_to_ns_rounded(F.col("seconds")).alias("t"))).groupBy(*key).agg(F.count("*").alias("events"))
+    return segments.join(force, key, "left").join(path, key, "left").join(seen, key, "left").select(
+        *key,
+        "success",
+        ((F.col("end_ns") - F.col("start_ns")) / 1e9).alias("duration_s"),
+        "peak_force",
+        "path_length",
+        F.coalesce("events", F.lit(0)).cast("long").alias("events"),
+    )
+
+
 def force_at_grasp_end(boundaries: DataFrame, forces: DataFrame) -> DataFrame:
     """Measured force magnitude held from the latest force sample at each segment end."""
     left = boundaries.where(F.col("boundary") == "end").select(

@@ -95,13 +95,9 @@ def present_shards(manifests: DataFrame, files: DataFrame) -> DataFrame:
 def available_episodes(manifests: DataFrame, files: DataFrame) -> DataFrame:
     """Global indices of train episodes whose shard is on disk: ``root, shard, episode_index``.
 
-    Without shard lengths the indices are ``0..numExamples-1`` with a null
-    shard; when a root has no shard file at all, every listed shard counts.
+    Without shard lengths the indices are ``0..numExamples-1`` with a null shard.
     """
-    shards = present_shards(manifests, files)
-    any_present = shards.groupBy("root").agg(F.bool_or("present").alias("any_present"))
-    chosen = shards.join(any_present, "root").where(F.col("present") | ~F.col("any_present")).where(F.col("n_records") > 0)
-    listed = chosen.select(
+    listed = present_shards(manifests, files).where(F.col("present") & (F.col("n_records") > 0)).select(
         "root",
         "shard",
         F.explode(F.sequence(F.col("first_episode"), F.col("first_episode") + F.col("n_records") - 1)).alias(

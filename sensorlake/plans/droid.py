@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.names import build_episode_path, parse_episode_path
 from sensorlake.operators import droid
+from sensorlake.session import fresh_warehouse, new_run_id
+from sensorlake.sources import warehouse as wh
 from sensorlake.sources.tables import read_table
 
 
@@ -110,8 +112,10 @@ def order_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_step_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Defect counts per data file, column and defect kind."""
-    return droid.validate_step_schema(_steps(spark, tables_dir))
+    """Defect counts per data file, column and defect kind; rows without an episode go to ``rejects``."""
+    steps = _steps(spark, tables_dir)
+    wh.write_table(fresh_warehouse(spark), "rejects", droid.quarantined_rows(steps), wh.REJECTS_SCHEMA, droid.DATASET_ID, new_run_id())
+    return droid.validate_step_schema(steps)
 
 
 def audit_malformed_values(spark: SparkSession, tables_dir: str) -> DataFrame:

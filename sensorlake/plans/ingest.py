@@ -75,7 +75,7 @@ def verify_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir, ["recording_files", "bag_messages", "stored_sequences"])
     run = new_run(spark)
     out = ingest.ingest_bags(run, t["bag_messages"], t["recording_files"], t["stored_sequences"])
-    written = out.where(F.col("error").isNull() | (F.col("status") == "failed")).where(F.col("messages") > 0)
+    written = out.where((F.col("status") == "ingested") | (F.col("error") == ingest.NOT_LISTED))
     listed = wh.catalog(spark, run.warehouse).where(F.col("run_id") == run.run_id).select("sequence_name").distinct()
     listed = listed.withColumn("listed", F.lit(True))
     return written.join(listed, "sequence_name", "left").select(
@@ -85,7 +85,7 @@ def verify_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _all(spark: SparkSession, tables_dir: str, run: ingest.Run | None = None) -> DataFrame:
+def ingest_everything(spark: SparkSession, tables_dir: str, run: ingest.Run | None = None) -> DataFrame:
     t = load_tables(spark, tables_dir)
     formats = detect_format(t["recording_files"], t["bag_messages"])
     return ingest.ingest_all(run or new_run(spark), t, formats)
@@ -93,17 +93,17 @@ def _all(spark: SparkSession, tables_dir: str, run: ingest.Run | None = None) ->
 
 def ingest_all_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detect every root's format, run its dataset job, and return the run's outcome rows."""
-    return _all(spark, tables_dir).select("root", "dataset_id", "sequence_name", "status", "message_count")
+    return ingest_everything(spark, tables_dir).select("root", "dataset_id", "sequence_name", "status", "message_count")
 
 
 def dataset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts, local bytes and status per root of a whole run."""
-    return reports.dataset_report(_all(spark, tables_dir))
+    return reports.dataset_report(ingest_everything(spark, tables_dir))
 
 
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row totalling a whole run."""
-    return reports.run_report(reports.dataset_report(_all(spark, tables_dir)))
+    return reports.run_report(reports.dataset_report(ingest_everything(spark, tables_dir)))
 
 
 def merge_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

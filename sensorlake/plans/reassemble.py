@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import reassemble as rs
+from sensorlake.session import fresh_warehouse, new_run_id
+from sensorlake.sources import warehouse as wh
 from sensorlake.sources.tables import read_table
 
 
@@ -35,8 +37,11 @@ def reassemble_robot_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def isolate_topic_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept and rejected record counts per robot topic, with the first error kind."""
-    return rs.isolate_topic_errors(_t(spark, tables_dir, "h5_clocks"), _t(spark, tables_dir, "h5_arrays"))
+    """Kept and rejected record counts per robot topic, with the first error kind; the rejected records go to ``rejects``."""
+    clocks, warehouse = _t(spark, tables_dir, "h5_clocks"), fresh_warehouse(spark)
+    cuts = wh.checkpoint_table(spark, rs.topic_cuts(rs.first_bad_rows(clocks, _t(spark, tables_dir, "h5_arrays"))), warehouse, "topic_cuts")
+    wh.write_table(warehouse, "rejects", rs.rejected_records(clocks, cuts), wh.REJECTS_SCHEMA, rs.DATASET_ID, new_run_id())
+    return rs.isolate_topic_errors(cuts)
 
 
 def available_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_rate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of events per 33 ms window per recording."""
-    return rs.event_rate_stats(rs.event_windows(_t(spark, tables_dir, "h5_events")))
+    return rs.event_rate_stats(_t(spark, tables_dir, "h5_events"))
 
 
 def rasterize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,3 +121,9 @@ def force_at_grasp_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measured force magnitude at the end of every grasp segment."""
     forces = robot_state_rows(spark, tables_dir).where(F.col("topic") == "robot_state/measured_force_torque")
     return rs.force_at_grasp_end(rs.segment_boundaries(_t(spark, tables_dir, "h5_segments")), forces)
+
+
+def grasp_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duration, peak force, distance moved and camera events of every labelled grasp, beside its outcome."""
+    boundaries = rs.segment_boundaries(_t(spark, tables_dir, "h5_segments"))
+    return rs.grasp_profile(boundaries, robot_state_rows(spark, tables_dir), _t(spark, tables_dir, "h5_events"))

@@ -44,7 +44,7 @@ def ingest_new_step_files(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         new_files = batch.where(F.col("path").endswith(".parquet") & droid.is_data_file(F.col("path")))
-        paths = ingest.keys_side(new_files.select(F.col("path").alias("source_path")).distinct())
+        paths = new_files.select(F.col("path").alias("source_path")).distinct()
         batch_steps = steps.join(paths, "source_path", "left_semi")
         run = ingest.Run(spark, warehouse, f"{stream_id}-b{batch_id:06d}")
         ingest.ingest_step_tables(run, batch_steps, frames, batch, stored)
