@@ -125,3 +125,14 @@ def detect_format(files: DataFrame, bag_messages: DataFrame) -> DataFrame:
         .when(F.coalesce("is_droid", F.lit(False)), F.lit("droid"))
     )
     return flags.select("root", dataset.alias("dataset_id"))
+
+
+#: Datasets by the word their root folders begin with.
+NAMED_DATASETS = {"droid": "droid", "reassemble": "reassemble", "fractal": "fractal_rt1", "mml": "mml"}
+
+
+def named_format(files: DataFrame) -> DataFrame:
+    """``root, dataset_id`` by the root folder's name up to its first ``_``; other words stay as they are."""
+    word = F.substring_index(F.substring_index("root", "/", -1), "_", 1)
+    known = F.create_map(*(F.lit(x) for pair in NAMED_DATASETS.items() for x in pair))
+    return files.select("root").distinct().select("root", F.coalesce(known[word], word).alias("dataset_id"))

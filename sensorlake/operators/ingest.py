@@ -24,7 +24,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.names import file_name, parent_dir
@@ -33,6 +33,7 @@ from sensorlake.operators import catalog as cat
 from sensorlake.operators import droid, mml, tfds
 from sensorlake.operators import reassemble as rs
 from sensorlake.operators.files import discover_files, with_rel_path
+from sensorlake.operators.topic_formats import as_details, topic_formats
 from sensorlake.sources import warehouse as wh
 
 # Error of a sequence that was written but is missing from the catalog afterwards.
@@ -106,19 +107,21 @@ def _publish(
     """Steps 3 and 4: topics and rejects rows, then the catalog rows of ingested sequences.
 
     ``declared`` has ``sequence_name, topic, ontology, expected_count`` and an
-    optional ``missing_paths``; returns written counts per (sequence, topic).
+    optional ``missing_paths`` and ``details``; returns written counts per (sequence, topic).
     """
     run.before_publish()
     counts = wh.written_counts(run.spark, run.warehouse, ontologies, dataset_id, run.run_id)
     if "missing_paths" not in declared.columns:
         declared = declared.withColumn("missing_paths", F.lit(None).cast("array<string>"))
+    if "details" not in declared.columns:
+        declared = declared.withColumn("details", F.lit(None).cast("map<string,string>"))
     rejected = (
         rejects.groupBy("sequence_name", "topic").agg(F.count(F.lit(1)).alias("n_rejected"))
         if rejects is not None
         else None
     )
-    topics = declared.join(counts, ["sequence_name", "topic"], "left").withColumn(
-        "message_count", F.coalesce("message_count", F.lit(0)).cast("long")
+    topics = declared.join(counts, ["sequence_name", "topic"], "left").withColumns(
+        {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("message_count", "stored_bytes")}
     )
     if rejected is not None:
         topics = topics.join(rejected, ["sequence_name", "topic"], "left")
@@ -134,10 +137,13 @@ def _publish(
     wh.write_table(run.warehouse, "topics", topics, wh.TOPICS_SCHEMA, dataset_id, run.run_id)
     if rejects is not None:
         wh.write_table(run.warehouse, "rejects", rejects, wh.REJECTS_SCHEMA, dataset_id, run.run_id)
-    wh.write_table(run.warehouse, "sequences", catalog_rows, wh.SEQUENCES_SCHEMA, dataset_id, run.run_id)
-    return wh.read_table(run.spark, run.warehouse, "topics", wh.TOPICS_SCHEMA).where(
+    written = wh.read_table(run.spark, run.warehouse, "topics", wh.TOPICS_SCHEMA).where(
         (F.col("dataset_id") == dataset_id) & (F.col("run_id") == run.run_id)
     )
+    sizes = written.groupBy("sequence_name").agg(F.sum("stored_bytes").alias("stored_bytes"))
+    catalog_rows = catalog_rows.join(sizes, "sequence_name", "left")
+    wh.write_table(run.warehouse, "sequences", catalog_rows, wh.SEQUENCES_SCHEMA, dataset_id, run.run_id)
+    return written
 
 
 def _log(run: Run, dataset_id: str, rows: DataFrame) -> DataFrame:
@@ -334,13 +340,19 @@ def ingest_recordings(
     )
     available = rs.available_sources(c, a, only(events), only(audio), only(segments))
     missing = rs.missing_sources(chosen, available)
+    # A topic without one of its sources is empty; its clock samples are no failed records.
+    empty = missing.select(F.col("source_file").alias("source_path"), "topic")
+    cut_rows = cut_rows.join(empty, ["source_path", "topic"], "left_anti")
+    formats = topic_formats(chosen, only(audio), c).select("source_file", "topic", as_details().alias("details"))
     declared = (
         rs.declared_topics(chosen)
         .select("source_file", "topic", "ontology")
         .join(missing, ["source_file", "topic"], "left")
         .join(expected, ["source_file", "topic"], "left")
+        .join(formats, ["source_file", "topic"], "left")
         .select(
             rs.sequence_name(F.col("source_file")).alias("sequence_name"),
+            "details",
             "topic",
             "ontology",
             F.col("missing").alias("missing_paths"),
@@ -409,6 +421,57 @@ def ingest_recordings(
     return result
 
 
+def ingest_sound_recordings(
+    run: Run, h5_files: DataFrame, tables: dict[str, DataFrame], frames: DataFrame | None, stored: DataFrame
+) -> DataFrame:
+    """Ingest only recordings without a bad record; the arguments are those of :func:`ingest_recordings`.
+
+    The bad records of a failed recording go to ``rejects``, and nothing else of it is written.  A failed recording
+    doesn't keep a later one of the same name out.  Result: ``source_file, sequence_name, status, bad_records, robot_messages``.
+    """
+    h5 = [tables[k] for k in ("h5_clocks", "h5_arrays", "h5_events", "h5_audio", "h5_segments")]
+    clocks, arrays = h5[:2]
+    available = rs.available_sources(*h5)
+    missing = rs.missing_sources(h5_files, available).select("source_file", F.regexp_replace("topic", "^robot_state/", "").alias("topic"))
+    cuts = rs.topic_cuts(rs.first_bad_rows(clocks, arrays)).join(missing, ["source_file", "topic"], "left_anti")
+    bad = rs.isolate_topic_errors(cuts).groupBy("source_file").agg(F.sum("rejected").alias("bad_records"))
+    flagged = lambda df, c, flag: df.select(c).distinct().withColumn(flag, F.lit(True))
+    judged = (
+        h5_files.join(bad, "source_file", "left")
+        .join(flagged(available, "source_file", "has_rows"), "source_file", "left")
+        .join(flagged(existing_names(run, stored), "sequence_name", "is_stored"), "sequence_name", "left")
+        .withColumn("bad_records", F.coalesce("bad_records", F.lit(0)).cast("long"))
+        .withColumn("broken", (F.col("length") == 0) | F.col("has_rows").isNull() | (F.col("bad_records") > 0))
+    )
+    first = judged.where("not broken and is_stored is null").groupBy("sequence_name").agg(F.min("source_file").alias("first_file"))
+    status = (
+        F.when(F.col("is_stored").isNotNull() | (F.col("source_file") > F.col("first_file")), F.lit("skipped"))
+        .when(F.col("broken"), F.lit("failed"))
+        .otherwise(F.lit("ingested"))
+    )
+    judged = judged.join(first, "sequence_name", "left").select(*h5_files.columns, "bad_records", status.alias("status"))
+    judged = wh.checkpoint_table(run.spark, judged, run.warehouse, f"h5_sound/{run.run_id}")
+
+    sound = judged.where("status = 'ingested'").select(*h5_files.columns)
+    written = ingest_recordings(run, sound, tables, frames, stored).select("source_file", "robot_messages", "message_count")
+    failed = judged.where("status = 'failed'").select(F.col("source_file").alias("source_path"))
+    rejects = rs.rejected_records(clocks, cuts).join(failed, "source_path", "left_semi")
+    wh.write_table(run.warehouse, "rejects", rejects, wh.REJECTS_SCHEMA, rs.DATASET_ID, run.run_id)
+    result = judged.join(written, "source_file", "left").withColumns(
+        {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("robot_messages", "message_count")}
+    )
+    reason = F.when(F.col("bad_records") > 0, F.concat("bad_records", F.lit(" bad records"))).otherwise("empty or unreadable recording")
+    log = result.select(
+        "*",
+        F.col("source_file").alias("source_path"),
+        F.lit(None).cast("long").alias("episode_index"),
+        F.col("length").alias("local_bytes"),
+        F.when(F.col("status") == "failed", reason).alias("error"),
+    )
+    _log(run, rs.DATASET_ID, log)
+    return result.select("source_file", "sequence_name", "status", "bad_records", "robot_messages")
+
+
 def only_frames(frames: DataFrame, chosen: DataFrame) -> DataFrame:
     """Camera frames (``<file>/<camera>``) of the chosen recording files."""
     return (
@@ -789,19 +852,25 @@ def ingest_bags(run: Run, bag_messages: DataFrame, files: DataFrame, stored: Dat
 # Every root
 # ---------------------------------------------------------------------------
 
-ALL_ROOTS_COLUMNS = ["root", "dataset_id", "sequence_name", "status", "message_count", "local_bytes"]
+#: Log partition of roots that belong to no known dataset.
+NO_DATASET = "none"
 
 
-def _failed_roots(spark: SparkSession, roots: DataFrame, error: str) -> DataFrame:
-    return roots.select(
+def _failed_roots(run: Run, dataset_id: str, roots: DataFrame, error: Column) -> DataFrame:
+    """Log roots as failed and return their outcome rows."""
+    failed = roots.select(
         "root",
         "dataset_id",
         F.lit(None).cast("string").alias("sequence_name"),
+        F.lit(None).cast("string").alias("source_path"),
+        F.lit(None).cast("long").alias("episode_index"),
         F.lit("failed").alias("status"),
         F.lit(0).cast("long").alias("message_count"),
         F.lit(0).cast("long").alias("local_bytes"),
-        F.lit(error).alias("error"),
+        error.alias("error"),
     )
+    _log(run, dataset_id, failed)
+    return failed
 
 
 def manifests_under(manifests: DataFrame, files: DataFrame) -> DataFrame:
@@ -814,13 +883,11 @@ def manifests_under(manifests: DataFrame, files: DataFrame) -> DataFrame:
 def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> DataFrame:
     """Ingest every root as its dataset; a root that fails stops no other.
 
-    ``formats`` has ``root, dataset_id`` (null when no format matched).  All roots of a dataset are ingested by one job.
+    ``formats`` has ``root, dataset_id`` (null when no format matched); a root of an unknown dataset fails.  All roots of a dataset are ingested by one job.
     Only if it raises are they ingested one by one, each as a run of its own, and those that raise again are reported failed.
     """
     spark, stored = run.spark, tables["stored_sequences"]
     fmt = wh.checkpoint_table(spark, formats, run.warehouse, f"formats/{run.run_id}")
-    parts = [_failed_roots(spark, fmt.where(F.col("dataset_id").isNull()), "no dataset format matched")]
-
     def step_rows(files: DataFrame, roots: DataFrame) -> DataFrame:
         listed = files.select(F.col("path").alias("source_path"), F.col("root").alias("_listed"))
         steps = tables["droid_steps"].join(listed, "source_path", "left")
@@ -836,10 +903,13 @@ def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> Da
         mml.DATASET_ID: lambda run, files, roots: ingest_bags(run, tables["bag_messages"], files, stored),
     }
 
+    unknown = F.when(F.col("dataset_id").isNull(), F.lit("no dataset format matched")).otherwise(F.lit("unknown dataset"))
+    parts = [_failed_roots(run, NO_DATASET, fmt.where(F.col("dataset_id").isNull() | ~F.col("dataset_id").isin(list(jobs))), unknown)]
+
     def ingest_roots(dataset_id: str, own_run: Run, roots: DataFrame) -> DataFrame:
         rows = jobs[dataset_id](own_run, tables["recording_files"].join(roots, "root", "left_semi"), roots.select("root"))
         counts = [F.col(c).cast("long").alias(c) for c in ("message_count", "local_bytes")]
-        return rows.select("root", F.lit(dataset_id).alias("dataset_id"), "sequence_name", "status", *counts, "error")
+        return rows.select("root", F.lit(dataset_id).alias("dataset_id"), "sequence_name", "source_path", "episode_index", "status", *counts, "error")
 
     for dataset_id in jobs:
         roots = fmt.where(F.col("dataset_id") == dataset_id)
@@ -850,10 +920,11 @@ def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> Da
         except Exception:  # find the roots that are to blame
             for n, row in enumerate(roots.select("root").orderBy("root").collect()):  # a dataset has a handful of roots
                 one = roots.where(F.col("root") == row["root"])
+                own_run = Run(spark, run.warehouse, f"{run.run_id}-{dataset_id}-{n}")
                 try:
-                    parts.append(ingest_roots(dataset_id, Run(spark, run.warehouse, f"{run.run_id}-{dataset_id}-{n}"), one))
+                    parts.append(ingest_roots(dataset_id, own_run, one))
                 except Exception as error:
-                    parts.append(_failed_roots(spark, one, f"{type(error).__name__}: {error}"))
+                    parts.append(_failed_roots(own_run, dataset_id, one, F.lit(f"{type(error).__name__}: {error}")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.catalog import size_summary
+
 
 def dataset_report(log: DataFrame, interrupted: bool = False) -> DataFrame:
     """One row per root from the per-sequence outcome rows of a run.
@@ -64,3 +66,15 @@ def run_report(reports: DataFrame, interrupted: bool = False) -> DataFrame:
         F.coalesce(F.sum("local_bytes"), F.lit(0)).cast("long").alias("local_bytes"),
         status.alias("status"),
     )
+
+
+def storage_report(outcomes: DataFrame, published: DataFrame) -> DataFrame:
+    """Per dataset: the sequences a run ingested, the bytes of their sources and those of its own output.
+
+    ``outcomes`` has a run's outcome rows and ``published`` its catalog rows.  Ratio and share saved are null if a size is 0.
+    """
+    local = outcomes.where("status = 'ingested'").groupBy("dataset_id").agg(F.count(F.lit(1)).alias("sequences"), F.sum("local_bytes").alias("local_bytes"))
+    stored = published.groupBy("dataset_id").agg(F.sum("stored_bytes").alias("stored_bytes"))
+    sizes = local.join(stored, "dataset_id", "left").withColumn("stored_bytes", F.coalesce("stored_bytes", F.lit(0)).cast("long"))
+    ratio, saved = size_summary(F.col("local_bytes"), F.col("stored_bytes"))[2:]
+    return sizes.select("dataset_id", "sequences", "local_bytes", "stored_bytes", ratio, saved)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import catalog as cat
 from sensorlake.operators import ingest, reports
-from sensorlake.operators.files import detect_format
+from sensorlake.operators.files import detect_format, named_format
+from sensorlake.operators.topic_formats import topic_formats
 from sensorlake.session import fresh_warehouse, new_run_id
 from sensorlake.sources import warehouse as wh
 from sensorlake.sources.tables import read_table
@@ -96,6 +97,27 @@ def ingest_all_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_everything(spark, tables_dir).select("root", "dataset_id", "sequence_name", "status", "message_count")
 
 
+def ingest_chosen_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every root as the dataset its folder is named after, whatever its files look like."""
+    t = load_tables(spark, tables_dir)
+    out = ingest.ingest_all(new_run(spark), t, named_format(t["recording_files"]))
+    return out.select("root", "dataset_id", "sequence_name", "source_path", "episode_index", "status")
+
+
+def ingest_sound_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the recordings without any bad record; one outcome row per recording file."""
+    t = load_tables(spark, tables_dir)
+    files = ingest.recording_file_table(t["recording_files"])
+    return ingest.ingest_sound_recordings(new_run(spark), files, t, t["video_frames"], t["stored_sequences"])
+
+
+def run_storage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storage that a whole run's own output takes per dataset, against the source files it came from."""
+    run = new_run(spark)
+    outcomes = ingest_everything(spark, tables_dir, run)
+    return reports.storage_report(outcomes, wh.catalog(spark, run.warehouse).where(F.col("run_id").startswith(run.run_id)))
+
+
 def dataset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts, local bytes and status per root of a whole run."""
     return reports.dataset_report(ingest_everything(spark, tables_dir))
@@ -121,8 +143,8 @@ def publish_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.catalog(spark, run.warehouse).select("sequence_name", "dataset_id", "run_id", "metadata")
 
 
-def write_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topics table of a run over every recording file found in the recording tables."""
+def write_found_recordings(spark: SparkSession, tables_dir: str) -> tuple[ingest.Run, DataFrame, dict[str, DataFrame]]:
+    """Ingest every recording file found in the recording tables; the run, the files and the tables."""
     t = load_tables(spark, tables_dir, ["h5_clocks", "h5_arrays", "h5_events", "h5_audio", "h5_segments"])
     sources = (
         t["h5_clocks"].select("source_file")
@@ -143,6 +165,18 @@ def write_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run(spark)
     empty = spark.createDataFrame([], "sequence_name string")
     ingest.ingest_recordings(run, h5_files, t, None, empty)
+    return run, h5_files, t
+
+
+def recording_topic_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a reader needs to interpret each recording topic; a run stores it as ``details`` of the topics table."""
+    _, files, t = write_found_recordings(spark, tables_dir)
+    return topic_formats(files, t["h5_audio"], t["h5_clocks"])
+
+
+def write_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topics table of a run over every recording file found in the recording tables."""
+    run, _, _ = write_found_recordings(spark, tables_dir)
     return wh.read_table(spark, run.warehouse, "topics", wh.TOPICS_SCHEMA).where(F.col("run_id") == run.run_id).select(
         "sequence_name", "topic", "ontology", "message_count"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import reassemble as rs
+from sensorlake.operators import resampling
 from sensorlake.session import fresh_warehouse, new_run_id
 from sensorlake.sources import warehouse as wh
 from sensorlake.sources.tables import read_table
@@ -123,6 +124,12 @@ def force_at_grasp_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.force_at_grasp_end(rs.segment_boundaries(_t(spark, tables_dir, "h5_segments")), forces)
 
 
+def resample_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robot state of every recording at 10 Hz, each value held from its latest message, with the grasp segment it falls in."""
+    boundaries = rs.segment_boundaries(_t(spark, tables_dir, "h5_segments"))
+    return resampling.with_segments(resampling.resample(robot_state_rows(spark, tables_dir)), boundaries)
+
+
 def grasp_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration, peak force, distance moved and camera events of every labelled grasp, beside its outcome."""
     boundaries = rs.segment_boundaries(_t(spark, tables_dir, "h5_segments"))

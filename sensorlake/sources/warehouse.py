@@ -49,11 +49,11 @@ def _schema(spec: str) -> StructType:
 
 SEQUENCES_SCHEMA = _schema(
     "sequence_name string, backend string, source_path string, episode_index bigint, "
-    "metadata map<string,string>, details map<string,string>, dataset_id string, run_id string"
+    "metadata map<string,string>, details map<string,string>, stored_bytes bigint, dataset_id string, run_id string"
 )
 TOPICS_SCHEMA = _schema(
     "sequence_name string, topic string, ontology string, status string, missing_paths array<string>, "
-    "expected_count bigint, message_count bigint, dataset_id string, run_id string"
+    "expected_count bigint, message_count bigint, stored_bytes bigint, details map<string,string>, dataset_id string, run_id string"
 )
 REJECTS_SCHEMA = _schema(
     "sequence_name string, topic string, msg_index bigint, source_path string, error string, dataset_id string, run_id string"
@@ -133,21 +133,27 @@ def visible_messages(spark: SparkSession, warehouse: str, ontology: str) -> Data
 
 
 def written_counts(spark: SparkSession, warehouse: str, ontologies: list[str], dataset_id: str, run_id: str) -> DataFrame:
-    """Messages written per (sequence, topic) by one dataset's run, read back from the written tables.
+    """Messages and stored bytes per (sequence, topic) of one dataset's run, read back from the written tables.
 
     Only the key columns are read, and the partition filters prune every other
-    dataset and run, so this costs a small fraction of the write.
+    dataset and run, so this costs a small fraction of the write.  The bytes of
+    a file are shared out by the number of its messages.
     """
     parts = [
-        read_messages(spark, warehouse, o)
+        spark.read.schema(MESSAGE_KEY_SCHEMA)
+        .parquet(table_path(warehouse, "messages", o))
         .where((F.col("dataset_id") == dataset_id) & (F.col("run_id") == run_id))
-        .select("sequence_name", "topic")
+        .select("sequence_name", "topic", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
         for o in sorted(set(ontologies))
     ]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.groupBy("sequence_name", "topic").agg(F.count(F.lit(1)).alias("message_count"))
+    by_file = union.groupBy("file", "size", "sequence_name", "topic").agg(F.count(F.lit(1)).alias("n"))
+    a_message = by_file.groupBy("file").agg((F.first("size") / F.sum("n")).alias("bytes"))
+    return by_file.join(a_message, "file").groupBy("sequence_name", "topic").agg(
+        F.sum("n").alias("message_count"), F.round(F.sum(F.col("n") * F.col("bytes"))).cast("long").alias("stored_bytes")
+    )
 
 
 def checkpoint_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str) -> DataFrame:

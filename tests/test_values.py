@@ -49,7 +49,7 @@ def test_a_failing_root_leaves_the_others_of_its_format(spark, tmp_path, monkeyp
 
     monkeypatch.setattr(ingest, "ingest_bags", broken)
     for other in ("ingest_step_tables", "ingest_recordings", "ingest_shards"):
-        monkeypatch.setattr(ingest, other, lambda run, *_: spark.createDataFrame([], "root string, sequence_name string, status string, message_count int, local_bytes int, error string"))
+        monkeypatch.setattr(ingest, other, lambda run, *_: spark.createDataFrame([], "root string, sequence_name string, source_path string, episode_index bigint, status string, message_count int, local_bytes int, error string"))
     tables |= {n: tables["recording_files"] for n in ("video_frames", "rt1_episodes")}
     tables["droid_steps"] = spark.createDataFrame([], "source_path string")
     tables["tfds_manifests"] = spark.createDataFrame([], "root string, file_name string, content string")
