@@ -82,8 +82,15 @@ class DatasetFormat:
 
 
 def run_format(fmt: DatasetFormat, registry: NormalizerRegistry, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Messages per type of every topic of a format, from one read of its staged rows."""
-    staged = fmt.read(tables)
+    """Messages per type of every topic of a format, of the sequences it discovers in the roots it detects.
+
+    ``tables`` holds ``recording_files`` and whatever the format reads.
+    """
+    files = tables["recording_files"]
+    roots = fmt.detect(files).where("matches").select("root")
+    listed = files.join(roots, "root", "left_semi").select(F.col("path").alias("source_path"))
+    found = fmt.discover(tables).join(listed, "source_path", "left_semi").select("sequence_name")
+    staged = fmt.read(tables).join(found, "sequence_name", "left_semi")
     by_type: dict[str, DataFrame] = {}
     for topic, adapter_id in fmt.topics.items():
         ontology, _ = registry.get(adapter_id)

@@ -71,7 +71,7 @@ def custom_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
             "String",
             lambda t=topic: F.struct(F.when(F.col("topic") == t, F.col("payload")).alias("data")),
         )
-    tables = {"bag_messages": read_table(spark, tables_dir, "bag_messages")}
+    tables = {name: read_table(spark, tables_dir, name) for name in ("recording_files", "bag_messages")}
     fmt = diagnostics_format()
     by_type = extensions.run_format(fmt, registry, tables)
     return by_type["String"].where(F.col("data.data").isNotNull()).select(
