@@ -17,6 +17,8 @@ from sensorlake.llm.storage import stage
 
 #: Most trusted documents to learn from and to take quantiles of.  Their ids are broadcast.
 MAX_TRUSTED = 100_000
+#: Fewest sampled documents that give a language a limit: of fewer, none lies above the upper decile.
+LEAST_SAMPLE = 10
 
 
 def trusted_ids(labels: DataFrame, doc_id: str = "doc_id", most: int = MAX_TRUSTED) -> DataFrame:
@@ -38,14 +40,15 @@ def perplexities(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", te
     return scored.withColumn("log_perplexity", -F.col("score") / F.col("n_tokens")).drop(*language_model.SCORES)
 
 
-def limits(scored: DataFrame, language: str = "lang", spread: float = 2.0) -> DataFrame:
+def limits(scored: DataFrame, language: str = "lang", spread: float = 2.0, least: int = LEAST_SAMPLE) -> DataFrame:
     """The ``limit`` of each language: the upper decile of the sample, and ``spread`` times its distance from the median more.
 
-    A language without a sample, and rows without a language, get the limit of all languages together (null language).
+    Languages of fewer than ``least`` sampled documents are left out.  The row of a null language has the limit of all
+    languages together.
     """
     quantiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.5), F.lit(0.9)), 1000)
-    found = scored.where("is_sample").rollup(language).agg(quantiles.alias("q"), F.grouping(language).alias("all"))
-    found = found.where(F.col(language).isNotNull() | (F.col("all") == 1))
+    found = scored.where("is_sample").rollup(language).agg(quantiles.alias("q"), F.count("*").alias("n"), F.grouping(language).alias("all"))
+    found = found.where((F.col(language).isNotNull() | (F.col("all") == 1)) & (F.col("n") >= least))
     return found.select(language, (F.col("q")[1] + spread * (F.col("q")[1] - F.col("q")[0])).alias("limit"))
 
 
@@ -53,13 +56,11 @@ def classify(docs: DataFrame, trusted: DataFrame, language: str = "lang", keep:
     """``keep`` columns of every document (default: all) with ``log_perplexity``, the ``limit`` of its language, and ``keep``.
 
     A document is kept if its perplexity is within the limit.  Null and empty texts are judged by their end mark
-    alone.  Without any trusted sample there is no limit, and every document is kept.
+    alone.  A language with too small a trusted sample has no limit, as the model hardly knows its words, and all its
+    documents are kept.  Documents without a language are judged by the limit of all languages together.
     """
     kept = [c for c in (keep or docs.columns) if c not in ("log_perplexity", "limit", "keep")]
     scored = stage(perplexities(docs, trusted, keep=list(dict.fromkeys([*kept, language])), **columns), "perplexities")
-    by_language = {row[0]: row[1] for row in limits(scored, language).collect()}  # at most a row for each sampled document
-    overall = by_language.pop(None, None)
-    known = F.create_map(*(F.lit(x) for pair in by_language.items() for x in pair)) if by_language else F.lit(None)
-    limit = F.coalesce(known[F.col(language)] if by_language else known, F.lit(overall)).cast("double")
-    within = F.coalesce(F.col("log_perplexity") <= limit, F.lit(True))
-    return scored.select(*kept, "log_perplexity", limit.alias("limit"), within.alias("keep"))
+    found = stage(limits(scored, language).withColumnRenamed(language, "_language"), "limits")  # a row for each language
+    judged = scored.join(F.broadcast(found), scored[language].eqNullSafe(found["_language"]), "left")
+    return judged.select(*kept, "log_perplexity", "limit", F.coalesce(F.col("log_perplexity") <= F.col("limit"), F.lit(True)).alias("keep"))

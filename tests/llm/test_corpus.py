@@ -71,6 +71,19 @@ def test_quality_keeps_text_like_the_trusted_and_drops_noise(spark) -> None:
     assert quality.classify(docs, quality.trusted_ids(labels.limit(0))).where("keep").count() == 320
 
 
+def test_languages_without_enough_trusted_text_lose_no_documents(spark) -> None:
+    draw = random.Random(3)
+    words = {"en": "the robot arm moves a red cup to its place", "es": "el brazo mueve una taza roja a su sitio", "de": "der arm stellt die rote tasse an ihren platz"}
+    rows = [(n * 1000 + i, " ".join(draw.choices(w.split(), k=60)), lang) for n, (lang, w) in enumerate(words.items()) for i in range(300)]
+    noise = [(5000 + i, " ".join(f"{draw.random()}" for _ in range(60)), lang) for i, lang in enumerate(["en", None] * 5)]
+    docs = spark.createDataFrame([*rows, *noise], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in [*range(300), *range(2000, 2005)]], "doc_id bigint, quality int, toxic int")
+    found = quality.classify(docs, quality.trusted_ids(labels)).collect()
+    kept = Counter(r.lang for r in found if r.keep)
+    assert len(found) == 910 and kept["es"] == kept["de"] == 300 and 290 <= kept["en"] <= 300
+    assert not any(r.keep for r in found if r.doc_id >= 5000)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark) -> None:
     texts = [None, "", *(f"text {i // 3}" for i in range(100)), *["copy"] * 60]
     rows = [(i, t, "x") for i, t in enumerate(texts)]
