@@ -84,6 +84,18 @@ def test_languages_without_enough_trusted_text_lose_no_documents(spark) -> None:
     assert not any(r.keep for r in found if r.doc_id >= 5000)
 
 
+def test_limits_rest_on_all_trusted_documents_that_are_not_learnt_from(spark) -> None:
+    draw = random.Random(4)
+    words = {"en": "the robot arm moves a red cup to its place", "es": "el brazo mueve una taza roja a su sitio"}
+    rows = [(i, " ".join(draw.choices(words["es" if i % 10 == 0 else "en"].split(), k=40)), "es" if i % 10 == 0 else "en") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    trusted = quality.trusted_ids(spark.createDataFrame([(i, 1, 0) for i in range(600)], "doc_id bigint, quality int, toxic int"))
+    learnt, sample = ({r.doc_id for r in ids.collect()} for ids in quality.split_trusted(trusted, most=50))
+    assert len(learnt) == 50 and learnt | sample == set(range(600)) and not learnt & sample
+    found = quality.classify(docs, trusted, most=50).collect()
+    assert len(found) == 600 and all(r.limit is not None for r in found)  # a tenth of 50 would give neither language a limit
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark) -> None:
     texts = [None, "", *(f"text {i // 3}" for i in range(100)), *["copy"] * 60]
     rows = [(i, t, "x") for i, t in enumerate(texts)]
