@@ -28,11 +28,13 @@ RULES = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Wide patterns of the kinds that rules can miss.
+#: A phone number of so many groups of digits after its first.
+PHONE = r"(?:\+|(?<![0-9+]))(?:\([0-9]{2,4}\)|[0-9]{1,4})(?:[\x20.-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})){%s}(?![0-9])"
+#: Wide patterns of the kinds that rules can miss, and patterns of shorter matches at the same place.
 PROPOSALS = [
-    ("phone", r"\+?(?:\([0-9]{2,4}\)|[0-9]{1,4})(?:[\x20.-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})){2,4}(?![0-9])"),
-    ("card", r"(?<![0-9])[0-9]{4}(?:[\x20-]?[0-9]{4}){2}[\x20-]?[0-9]{2,7}(?![0-9])"),
-    ("secret", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{12,}"),
+    ("phone", PHONE % "2,4", [PHONE % "3", PHONE % "2"]),
+    ("card", r"(?<![0-9])[0-9]{4}(?:[\x20-]?[0-9]{4}){2}[\x20-]?[0-9]{2,7}(?![0-9])", []),
+    ("secret", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{12,}", []),
 ]
 CREDENTIAL = r"(?i)(?:pass|pwd|secret|token|key|auth)[a-z_]*[\"']?\s*[=:]\s*[\"']?$"
 #: How keys of common services begin.
@@ -44,16 +46,25 @@ PRECISION = 0.98
 SPAN = "array<struct<first:int,last:int,kind:int>>"
 
 
-def places(text: Column, pattern: str) -> Column:
-    """Start, end and value of each match, from the lengths of the matches and of what lies between them."""
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<first:int,last:int,value:string>>)").alias("found"))
+def places(text: Column, pattern: str, overlapping: bool = False) -> Column:
+    """Start, end and value of each match, from the lengths of the matches and of what lies between them.
+
+    With ``overlapping``, a match may start within the one before it.
+    """
+    if overlapping:  # matches of no width, each with its value ahead; one at the very start would not split the text, so a space goes before it
+        text, gaps, group = F.concat(F.lit(" "), text), f"(?={pattern})", 1
+        values = f"(?=({pattern}))"
+    else:
+        gaps, values, group = pattern, pattern, 0
+    pairs = F.arrays_zip(F.split(text, gaps, -1).alias("gap"), F.regexp_extract_all(text, F.lit(values), F.lit(group)).alias("value"))
+    empty = F.struct(F.lit(-group).alias("at"), F.expr("cast(array() as array<struct<first:int,last:int,value:string>>)").alias("found"))
 
     def step(done: Column, pair: Column) -> Column:
         first = done["at"] + F.length(pair["gap"])
         last = first + F.coalesce(F.length(pair["value"]), F.lit(0))
         own = F.array(F.struct(first.alias("first"), last.alias("last"), pair["value"].alias("value")))
-        return F.struct(last.alias("at"), F.when(pair["value"].isNull(), done["found"]).otherwise(F.concat(done["found"], own)).alias("found"))
+        at = first if overlapping else last
+        return F.struct(at.alias("at"), F.when(pair["value"].isNull(), done["found"]).otherwise(F.concat(done["found"], own)).alias("found"))
 
     return F.aggregate(pairs, empty, step, lambda done: done["found"])
 
@@ -118,10 +129,23 @@ def traits(candidate: Column) -> list[Column]:
     ]
 
 
+def proposals(text: Column, pattern: str, shorter: list[str]) -> Column:
+    """All matches of a pattern, which may overlap, and their beginnings that match a pattern of ``shorter``."""
+    found = places(text, pattern, overlapping=True)
+    if not shorter:
+        return found
+
+    def own(m: Column) -> Column:
+        values = F.array_distinct(F.array(m["value"], *(F.regexp_extract(m["value"], f"^{p}", 0) for p in shorter)))
+        return F.transform(F.filter(values, lambda v: v != ""), lambda v: F.struct(m["first"].alias("first"), (m["first"] + F.length(v)).alias("last"), v.alias("value")))
+
+    return F.flatten(F.transform(found, own))
+
+
 def candidates(text: Column) -> Column:
-    """Proposed spans with their :func:`traits`."""
+    """Proposed spans, which may overlap, with their :func:`traits`."""
     found = []
-    for kind, pattern in PROPOSALS:
+    for kind, pattern, shorter in PROPOSALS:
         full = lambda m: F.struct(
             m["first"].alias("first"),
             m["last"].alias("last"),
@@ -130,7 +154,7 @@ def candidates(text: Column) -> Column:
             F.substring(text, F.greatest(m["first"] - CONTEXT, F.lit(0)) + 1, F.least(m["first"], F.lit(CONTEXT))).alias("before"),
             F.substring(text, m["last"] + 1, F.lit(1)).alias("after"),
         )
-        found.append(F.transform(places(text, pattern), full))
+        found.append(F.transform(proposals(text, pattern, shorter), full))
     return F.when(text.rlike("[0-9]"), F.transform(F.concat(*found), lambda c: F.struct(c["first"], c["last"], c["kind"], *traits(c))))
 
 
@@ -192,16 +216,18 @@ def train(docs: DataFrame, text: str = "text", most: int = MAX_CANDIDATES, preci
 
 
 def spans(text: Column, model: Model | None) -> tuple[Column, Column]:
-    """Spans of the rules, and with them those the model adds: the best of each overlapping set that no rule has found."""
+    """Spans of the rules, and with them those the model adds: by falling score, each that overlaps none found before."""
     rules = by_rules(text)
     if model is None:
         return rules, rules
     judged = F.transform(F.coalesce(candidates(text), F.expr("array()")), lambda c: F.struct(model.score(c).alias("score"), (c["last"] - c["first"]).alias("size"), c["first"], c["last"], c["kind"]))
-    judged = F.filter(judged, lambda c: c["score"] >= model.threshold)
-    fresh = F.filter(judged, lambda c: ~F.exists(rules, lambda r: overlaps(r, c)))
-    best = F.filter(fresh, lambda c: ~F.exists(fresh, lambda o: overlaps(o, c) & (o > c)))
-    added = F.transform(best, lambda c: F.struct(c["first"], c["last"], c["kind"]))
-    return rules, F.array_sort(F.concat(rules, added), by_place)
+    judged = F.sort_array(F.filter(judged, lambda c: c["score"] >= model.threshold), asc=False)
+
+    def add(taken: Column, c: Column) -> Column:
+        own = F.array(F.struct(c["first"].alias("first"), c["last"].alias("last"), c["kind"].alias("kind")))
+        return F.when(F.exists(taken, lambda t: overlaps(t, c)), taken).otherwise(F.concat(taken, own))
+
+    return rules, F.array_sort(F.aggregate(judged, rules, add), by_place)
 
 
 def redacted(text: Column, found: Column) -> Column:

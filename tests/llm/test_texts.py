@@ -100,3 +100,16 @@ def test_model_finds_numbers_that_run_into_each_other(spark, data_dir) -> None:
     table = spark.createDataFrame([("ring +1 (617) 555-0123 4539148803436467 now",), ("order 4539148803436468 of 2021",)], "text string")
     found = [[r.text[s.first : s.last] for s in r.spans] for r in personal_data.find_personal_data(table, model).collect()]
     assert "4539148803436467" in found[0] and found[1] == []
+
+
+def test_model_finds_a_phone_number_beside_other_numbers(spark, data_dir) -> None:
+    docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
+    model = personal_data.train(docs)
+    # All numbers and addresses are made up for the test.
+    texts = ["+1 (617) 555-0123 10.137.22.204", "ring +1 (617) 555-0123 10.137.22.204 or +1 (617) 555-0199", "é 2021 +1 (617) 555-0123 4539148803436467"]
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model).orderBy("doc_id").collect()
+    assert [[(personal_data.KINDS[s.kind], r.text[s.first : s.last]) for s in r.spans] for r in rows] == [
+        [("phone", "+1 (617) 555-0123"), ("ip", "10.137.22.204")],
+        [("phone", "+1 (617) 555-0123"), ("ip", "10.137.22.204"), ("phone", "+1 (617) 555-0199")],
+        [("phone", "+1 (617) 555-0123"), ("card", "4539148803436467")],
+    ]
