@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import bpe, decontamination, language_model, license_scan, personal_data, quality, sharding, simhash
+from sensorlake.llm import bpe, decontamination, language_model, license_scan, personal_data, quality, repeats, sharding, simhash, warc, whitening
+from sensorlake.llm.storage import new_folder
 from sensorlake.sources.tables import read_table
 
 N_SHARDS = 40
@@ -107,3 +108,48 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.decode(encoded, tokens).select(
         "doc_id", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """Each document's longest run of repeated words, with digests of all its runs and of its text without them."""
+    runs = F.col("runs")
+    listed = F.array_join(F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    longest = F.array_min(F.transform(runs, lambda r: F.struct((-r["length"]).alias("size"), r["start"].alias("start"), r["period"].alias("period"))))
+    found = repeats.collapse(docs.select("doc_id", "text"), keep=["doc_id"]).withColumn("longest", longest)
+    length = -F.col("longest.size")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.start",
+        length.alias("length"),
+        "longest.period",
+        F.floor(1000 * length / F.col("longest.period")).cast("bigint").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder, equal ones once, and list what the archives hold."""
+    folder = new_folder(spark, "warc")
+    warc.write(read_table(spark, tables_dir, "pages"), folder, name="page_id", payload="html")
+    found = warc.captures(warc.read(spark, folder))
+    number = lambda c: F.col(c).try_cast("bigint")
+    return found.select(number("name").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 principal components of all embeddings, scaled to unit variance: a row for each vector and component."""
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("x"))
+    model = whitening.fit(rows, "x", most=16)
+    found = whitening.whiten(rows, "x", model, keep=["vec_id"])
+    explained = F.array(*(F.lit(float(e)) for e in model.explained)) if model else F.lit(None).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model and model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model and model.identity_error).cast("double").alias("identity_error"),
+    )

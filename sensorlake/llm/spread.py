@@ -20,11 +20,11 @@ def per_piece(groups: DataFrame) -> DataFrame:
     return groups.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, by: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
     """``rows`` with the columns of their group and the ``piece`` they fall into by a hash of ``by``.
 
     ``groups`` has a row for each ``key``, with its ``pieces``.
     """
     large = F.broadcast(groups.where("pieces > 1").select(key, F.col("pieces").alias("_pieces")))
     piece = F.pmod(F.xxhash64(by), F.coalesce("_pieces", F.lit(1))).cast("int")
-    return rows.join(large, key, "left").withColumn("piece", piece).drop("_pieces").join(per_piece(groups), [key, "piece"])
+    return rows.join(large, key, "left").withColumn("piece", piece).drop("_pieces").join(per_piece(groups), [key, "piece"], how)
