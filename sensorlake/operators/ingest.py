@@ -10,19 +10,26 @@ of effects in every job:
 2. write the messages of the ingested sequences, one table per type;
 3. count what was written (read back from the written tables) and write the
    ``topics`` and ``rejects`` rows;
-4. append the catalog rows of the ingested sequences (publication);
+4. append the catalog rows of the ingested sequences and publish them with one mark;
 5. append the ``ingest_log`` rows.
 
+A run can finish its sequences in batches (:meth:`Run.next_batch`): what is
+published stays if its process dies later.  Each job marks its start and end, so
+a run that died is known by a start without an end.
+
 A job may be told to stop after a number of message writes
-(``stop_after_writes``), which models a run interrupted part way: its
-sequences are then never published, so readers do not see them, and a later
-run with a new run id writes them again.
+(``stop_after_writes``), as if its process had been killed: no end is marked, the
+sequences of its batch are never published, so readers do not see them, and a
+later run with a new run id writes them again.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,18 +55,48 @@ class IngestStopped(RuntimeError):
 
 @dataclass
 class Run:
-    """One ingest run: where it writes, its id, and an optional stop point."""
+    """One ingest run: where it writes, its id, and an optional stop point.
+
+    ``only`` (``source_path, episode_index``) limits a batch to some sequences.  With ``replaces`` they are written even if
+    their names are stored, and take the place of the stored ones when they are published.
+    ``retry_of`` names a failed run whose work is done anew.
+    """
 
     spark: SparkSession
     warehouse: str
     run_id: str
     stop_after_writes: int | None = None
     writes: int = 0
+    batch: int = 0
+    only: DataFrame | None = None
+    replaces: bool = False
+    retry_of: str | None = None
+    started_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
+
+    @property
+    def key(self) -> str:
+        """Names the staging tables of one batch."""
+        return f"{self.run_id}-{self.batch}"
+
+    def next_batch(self, only: DataFrame, **changes) -> Run:
+        """The same run at work on further sequences."""
+        return replace(self, batch=self.batch + 1, only=only, writes=0, **changes)
+
+    def within(self, rows: DataFrame, source_path: str = "source_path", episode_index: str | None = "episode_index") -> DataFrame:
+        """Those rows whose sequence belongs to this batch."""
+        if self.only is None:
+            return rows
+        own = self.only.select(F.col("source_path").alias("_path"), F.col("episode_index").alias("_episode")).distinct()
+        same = F.col(source_path) == F.col("_path")
+        return rows.join(own, same & F.col(episode_index).eqNullSafe(F.col("_episode")) if episode_index else same, "left_semi")
+
+    def mark(self, event: str, dataset_id: str, error: str | None = None) -> None:
+        wh.mark(self.spark, self.warehouse, event, dataset_id, self.run_id, self.batch, error)
 
     def write_messages(self, ontology: str, messages: DataFrame, dataset_id: str) -> None:
         if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
             raise IngestStopped(f"run {self.run_id} stopped after {self.writes} message writes")
-        wh.write_messages(self.warehouse, ontology, messages, dataset_id, self.run_id)
+        wh.write_messages(self.warehouse, ontology, messages, dataset_id, self.run_id, self.batch)
         self.writes += 1
 
     def write_all(self, writes: list[tuple[str, DataFrame]], dataset_id: str) -> None:
@@ -75,7 +112,7 @@ class Run:
                 self.write_messages(onto, msgs, dataset_id)
             return
         with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, len(writes))) as pool:
-            done = [pool.submit(wh.write_messages, self.warehouse, onto, msgs, dataset_id, self.run_id) for onto, msgs in writes]
+            done = [pool.submit(wh.write_messages, self.warehouse, onto, msgs, dataset_id, self.run_id, self.batch) for onto, msgs in writes]
             for f in done:
                 f.result()
         self.writes += len(writes)
@@ -86,13 +123,38 @@ class Run:
             raise IngestStopped(f"run {self.run_id} stopped before publishing, after {self.writes} message writes")
 
 
+def journaled(dataset_id: str) -> Callable:
+    """Mark the start and end of an ingest job; a job that is stopped leaves no end, as a killed process would."""
+
+    def wrap(job: Callable) -> Callable:
+        @functools.wraps(job)
+        def marked(run: Run, *args) -> DataFrame:
+            run.mark("start", dataset_id)
+            try:
+                result = job(run, *args)
+            except IngestStopped:
+                raise
+            except Exception as error:
+                run.mark("end", dataset_id, f"{type(error).__name__}: {error}")
+                raise
+            run.mark("end", dataset_id)
+            return result
+
+        return marked
+
+    return wrap
+
+
 def existing_names(run: Run, stored: DataFrame) -> DataFrame:
-    """Names stored by earlier runs plus names other runs already published in this warehouse.
+    """Names stored by earlier runs plus names already published in this warehouse; none if the run replaces them.
 
-    The run's own catalog rows are left out, so re-running a run (a retried
+    The batch's own catalog rows are left out, so re-running it (a retried
     micro-batch) decides exactly as the first attempt did.
     """
-    published = wh.catalog(run.spark, run.warehouse).where(F.col("run_id") != run.run_id)
+    if run.replaces:
+        return stored.select("sequence_name").limit(0)
+    own = F.col("run_id").isin(run.run_id, run.retry_of or run.run_id) & (F.col("batch") == run.batch)
+    published = wh.catalog(run.spark, run.warehouse).where(~own)
     return stored.select("sequence_name").unionByName(published.select("sequence_name"))
 
 
@@ -110,7 +172,7 @@ def _publish(
     optional ``missing_paths`` and ``details``; returns written counts per (sequence, topic).
     """
     run.before_publish()
-    counts = wh.written_counts(run.spark, run.warehouse, ontologies, dataset_id, run.run_id)
+    counts = wh.written_counts(run.spark, run.warehouse, ontologies, dataset_id, run.run_id, run.batch)
     if "missing_paths" not in declared.columns:
         declared = declared.withColumn("missing_paths", F.lit(None).cast("array<string>"))
     if "details" not in declared.columns:
@@ -134,22 +196,23 @@ def _publish(
         .otherwise(F.lit("complete"))
     )
     topics = topics.withColumn("status", status)
-    wh.write_table(run.warehouse, "topics", topics, wh.TOPICS_SCHEMA, dataset_id, run.run_id)
+    wh.write_table(run.warehouse, "topics", topics, wh.TOPICS_SCHEMA, dataset_id, run.run_id, run.batch)
     if rejects is not None:
-        wh.write_table(run.warehouse, "rejects", rejects, wh.REJECTS_SCHEMA, dataset_id, run.run_id)
+        wh.write_table(run.warehouse, "rejects", rejects, wh.REJECTS_SCHEMA, dataset_id, run.run_id, run.batch)
     written = wh.read_table(run.spark, run.warehouse, "topics", wh.TOPICS_SCHEMA).where(
-        (F.col("dataset_id") == dataset_id) & (F.col("run_id") == run.run_id)
+        (F.col("dataset_id") == dataset_id) & (F.col("run_id") == run.run_id) & (F.col("batch") == run.batch)
     )
     sizes = written.groupBy("sequence_name").agg(F.sum("stored_bytes").alias("stored_bytes"))
-    catalog_rows = catalog_rows.join(sizes, "sequence_name", "left")
-    wh.write_table(run.warehouse, "sequences", catalog_rows, wh.SEQUENCES_SCHEMA, dataset_id, run.run_id)
+    catalog_rows = catalog_rows.join(sizes, "sequence_name", "left").withColumn("stored_at", F.lit(run.started_at))
+    wh.write_table(run.warehouse, "sequences", catalog_rows, wh.SEQUENCES_SCHEMA, dataset_id, run.run_id, run.batch)
+    run.mark("publish", dataset_id)
     return written
 
 
 def _log(run: Run, dataset_id: str, rows: DataFrame) -> DataFrame:
-    wh.write_table(run.warehouse, "ingest_log", rows, wh.LOG_SCHEMA, dataset_id, run.run_id)
+    wh.write_table(run.warehouse, "ingest_log", rows, wh.LOG_SCHEMA, dataset_id, run.run_id, run.batch)
     return wh.read_table(run.spark, run.warehouse, "ingest_log", wh.LOG_SCHEMA).where(
-        (F.col("dataset_id") == dataset_id) & (F.col("run_id") == run.run_id)
+        (F.col("dataset_id") == dataset_id) & (F.col("run_id") == run.run_id) & (F.col("batch") == run.batch)
     )
 
 
@@ -158,6 +221,17 @@ def _log(run: Run, dataset_id: str, rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def decide_step_tables(run: Run, steps: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``decision`` about every step-table episode of the batch, with its step ``rows``."""
+    episodes = droid.discover_episodes(steps).withColumns(
+        {"dataset_id": F.lit(droid.DATASET_ID), "backend": F.lit("file"), "episode_index": F.col("episode_index").cast("long")}
+    )
+    episodes = wh.checkpoint_table(run.spark, episodes, run.warehouse, f"droid_episodes/{run.key}")
+    decided = run.within(cat.skip_decisions(episodes, existing_names(run, stored)))
+    return wh.checkpoint_table(run.spark, decided, run.warehouse, f"droid_decisions/{run.key}")
+
+
+@journaled(droid.DATASET_ID)
 def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
     """Ingest every step-table episode; one result row per discovered episode.
 
@@ -165,24 +239,11 @@ def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: Dat
     message_count, topic_count``.
     """
     spark = run.spark
-    episodes = wh.checkpoint_table(spark, droid.discover_episodes(steps), run.warehouse, f"droid_episodes/{run.run_id}")
-    catalog_rows = episodes.select(
-        "sequence_name",
-        F.lit(droid.DATASET_ID).alias("dataset_id"),
-        F.lit("file").alias("backend"),
-        "source_path",
-        F.col("episode_index").cast("long").alias("episode_index"),
-    )
+    decided = decide_step_tables(run, steps, stored)
     meta = droid.episode_metadata(steps)
-    decided = wh.checkpoint_table(
-        spark,
-        cat.skip_decisions(catalog_rows, existing_names(run, stored)),
-        run.warehouse,
-        f"droid_decisions/{run.run_id}",
-    )
     chosen = decided.where(F.col("decision") == "ingest").select("source_path", "episode_index")
     steps_in = steps.join(chosen, droid.SEQUENCE_KEYS, "left_semi")
-    staged = wh.checkpoint_table(spark, droid.staged_steps(steps_in), run.warehouse, f"droid_staged/{run.run_id}")
+    staged = wh.checkpoint_table(spark, droid.staged_steps(steps_in), run.warehouse, f"droid_staged/{run.key}")
 
     scalars = droid.scalar_as_typed(droid.scalar_messages(staged))
     writes = [
@@ -197,7 +258,7 @@ def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: Dat
     ]
     run.write_all(writes, droid.DATASET_ID)
 
-    ingested = decided.where(F.col("decision") == "ingest").join(episodes.select("source_path", "episode_index", "rows"), droid.SEQUENCE_KEYS)
+    ingested = decided.where(F.col("decision") == "ingest")
     topic_rows = F.array(
         *[F.struct(F.lit(t).alias("topic"), F.lit(o).alias("ontology")) for t, o in droid.TOPIC_ONTOLOGY.items()]
     )
@@ -224,16 +285,16 @@ def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: Dat
         cat.base_metadata(droid.DATASET_ID, "file", F.col("source_path")).alias("metadata"),
         details.alias("details"),
     )
-    topics = _publish(run, droid.DATASET_ID, catalog_out, declared, [o for o, _ in writes], droid.quarantined_rows(steps))
+    topics = _publish(run, droid.DATASET_ID, catalog_out, declared, [o for o, _ in writes], droid.quarantined_rows(steps if run.only is None else steps_in))
 
     per_seq = topics.groupBy("sequence_name").agg(
         F.sum("message_count").alias("message_count"), F.count(F.lit(1)).cast("int").alias("topic_count")
     )
-    sizes = cat.source_bytes(catalog_rows, files).select("source_path", "episode_index", "local_bytes")
+    episodes = spark.read.parquet(wh.table_path(run.warehouse, "staging", f"droid_episodes/{run.key}"))
+    sizes = cat.source_bytes(episodes, files).select("source_path", "episode_index", "local_bytes")
     roots = files.select(F.col("path").alias("source_path"), "root").dropDuplicates(["source_path"])
     result = (
-        decided.join(episodes.select("source_path", "episode_index", "rows"), droid.SEQUENCE_KEYS)
-        .join(per_seq, "sequence_name", "left")
+        decided.join(per_seq, "sequence_name", "left")
         .join(sizes, droid.SEQUENCE_KEYS, "left")
         .join(roots, "source_path", "left")
         .select(
@@ -270,6 +331,24 @@ def recording_file_table(files: DataFrame) -> DataFrame:
     )
 
 
+def decide_recordings(run: Run, h5_files: DataFrame, tables: dict[str, DataFrame], stored: DataFrame) -> DataFrame:
+    """The ``decision`` about every recording file of the batch; null for one that has ``failed``, being empty or without any row."""
+    names = ("h5_clocks", "h5_arrays", "h5_events", "h5_audio", "h5_segments")
+    with_rows = functools.reduce(DataFrame.union, (tables[n].select("source_file") for n in names)).distinct().withColumn("has_rows", F.lit(True))
+    catalog_rows = h5_files.join(with_rows, "source_file", "left").select(
+        "sequence_name",
+        F.lit(rs.DATASET_ID).alias("dataset_id"),
+        F.lit("file").alias("backend"),
+        F.col("source_file").alias("source_path"),
+        F.lit(None).cast("long").alias("episode_index"),
+        ((F.col("length") == 0) | F.col("has_rows").isNull()).alias("failed"),
+    )
+    decided = cat.skip_decisions(catalog_rows.where("not failed"), existing_names(run, stored))
+    decided = run.within(decided.unionByName(catalog_rows.where("failed"), allowMissingColumns=True), episode_index=None)
+    return wh.checkpoint_table(run.spark, decided, run.warehouse, f"h5_decisions/{run.key}")
+
+
+@journaled(rs.DATASET_ID)
 def ingest_recordings(
     run: Run,
     h5_files: DataFrame,
@@ -289,36 +368,14 @@ def ingest_recordings(
     clocks, arrays, events, audio, segments = (
         tables[k] for k in ("h5_clocks", "h5_arrays", "h5_events", "h5_audio", "h5_segments")
     )
-    with_rows = (
-        clocks.select("source_file")
-        .unionByName(arrays.select("source_file"))
-        .unionByName(events.select("source_file"))
-        .unionByName(audio.select("source_file"))
-        .unionByName(segments.select("source_file"))
-        .distinct()
-        .withColumn("has_rows", F.lit(True))
-    )
-    base = h5_files.join(with_rows, "source_file", "left")
-    failed = (F.col("length") == 0) | F.col("has_rows").isNull()
-    catalog_rows = base.select(
-        "sequence_name",
-        F.lit(rs.DATASET_ID).alias("dataset_id"),
-        F.lit("file").alias("backend"),
-        F.col("source_file").alias("source_path"),
-        F.lit(None).cast("long").alias("episode_index"),
-        failed.alias("failed"),
-    )
-    candidates = catalog_rows.where(~F.col("failed")).drop("failed")
-    decided = wh.checkpoint_table(
-        spark, cat.skip_decisions(candidates, existing_names(run, stored)), run.warehouse, f"h5_decisions/{run.run_id}"
-    )
+    decided = decide_recordings(run, h5_files, tables, stored)
     chosen = decided.where(F.col("decision") == "ingest").select(F.col("source_path").alias("source_file"))
 
     def only(df: DataFrame) -> DataFrame:
         return df.join(chosen, "source_file", "left_semi")
 
     c, a = only(clocks), only(arrays)
-    state = wh.checkpoint_table(spark, rs.robot_state(rs.zip_by_position(c, a)), run.warehouse, f"h5_state/{run.run_id}")
+    state = wh.checkpoint_table(spark, rs.robot_state(rs.zip_by_position(c, a)), run.warehouse, f"h5_state/{run.key}")
     windows = rs.event_windows(only(events))
     chunks = rs.chunk_audio(only(audio), c)
     boundaries = rs.segment_boundaries(only(segments))
@@ -392,10 +449,9 @@ def ingest_recordings(
     def count(c_: str) -> F.Column:
         return F.when(ing, F.coalesce(F.col(c_), F.lit(0))).otherwise(F.lit(0)).cast("long")
 
-    sizes = base.select("source_file", F.col("length").alias("local_bytes"))
+    sizes = h5_files.select("source_file", F.col("length").alias("local_bytes"))
     result = (
-        catalog_rows.select(F.col("source_path").alias("source_file"), "sequence_name", "failed")
-        .join(decided.select(F.col("source_path").alias("source_file"), "decision"), "source_file", "left")
+        decided.select(F.col("source_path").alias("source_file"), "sequence_name", "failed", "decision")
         .join(per_seq, "sequence_name", "left")
         .join(h5_files.select("source_file", "root"), "source_file", "left")
         .join(sizes, "source_file", "left")
@@ -450,13 +506,13 @@ def ingest_sound_recordings(
         .otherwise(F.lit("ingested"))
     )
     judged = judged.join(first, "sequence_name", "left").select(*h5_files.columns, "bad_records", status.alias("status"))
-    judged = wh.checkpoint_table(run.spark, judged, run.warehouse, f"h5_sound/{run.run_id}")
+    judged = wh.checkpoint_table(run.spark, judged, run.warehouse, f"h5_sound/{run.key}")
 
     sound = judged.where("status = 'ingested'").select(*h5_files.columns)
     written = ingest_recordings(run, sound, tables, frames, stored).select("source_file", "robot_messages", "message_count")
     failed = judged.where("status = 'failed'").select(F.col("source_file").alias("source_path"))
     rejects = rs.rejected_records(clocks, cuts).join(failed, "source_path", "left_semi")
-    wh.write_table(run.warehouse, "rejects", rejects, wh.REJECTS_SCHEMA, rs.DATASET_ID, run.run_id)
+    wh.write_table(run.warehouse, "rejects", rejects, wh.REJECTS_SCHEMA, rs.DATASET_ID, run.run_id, run.batch)
     result = judged.join(written, "source_file", "left").withColumns(
         {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("robot_messages", "message_count")}
     )
@@ -531,24 +587,31 @@ def present_records(records: DataFrame, files: DataFrame) -> DataFrame:
     return records.join(listed, "shard_path", "left_semi")
 
 
-def ingest_shards(run: Run, records: DataFrame, manifests: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
-    """Ingest available episode-shard episodes on the synthetic 3 Hz clock.
+def decide_shards(run: Run, eps: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``decision`` about every shard episode of the batch."""
+    decided = run.within(cat.skip_decisions(shard_catalog_rows(eps), existing_names(run, stored)))
+    return wh.checkpoint_table(run.spark, decided, run.warehouse, f"rt1_decisions/{run.key}")
 
-    Result: ``root, sequence_name, episode_index, shard_path, steps, status,
-    message_count, last_timestamp_ns``.
-    """
-    spark = run.spark
-    eps = tfds.episodes(present_records(records, files), manifests)
-    catalog_rows = eps.select(
+
+def shard_catalog_rows(eps: DataFrame) -> DataFrame:
+    return eps.select(
         "sequence_name",
         F.lit(tfds.DATASET_ID).alias("dataset_id"),
         F.lit("tfds").alias("backend"),
         F.col("shard_path").alias("source_path"),
         "episode_index",
     )
-    decided = wh.checkpoint_table(
-        spark, cat.skip_decisions(catalog_rows, existing_names(run, stored)), run.warehouse, f"rt1_decisions/{run.run_id}"
-    )
+
+
+@journaled(tfds.DATASET_ID)
+def ingest_shards(run: Run, records: DataFrame, manifests: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
+    """Ingest available episode-shard episodes on the synthetic 3 Hz clock.
+
+    Result: ``root, sequence_name, episode_index, shard_path, steps, status,
+    message_count, last_timestamp_ns``.
+    """
+    eps = tfds.episodes(present_records(records, files), manifests)
+    decided = decide_shards(run, eps, stored)
     chosen = decided.where(F.col("decision") == "ingest").select(F.col("source_path").alias("shard_path"), "episode_index")
     eps_in = eps.join(chosen, ["shard_path", "episode_index"], "left_semi")
 
@@ -592,7 +655,7 @@ def ingest_shards(run: Run, records: DataFrame, manifests: DataFrame, files: Dat
     )
     topics = _publish(run, tfds.DATASET_ID, catalog_out, declared, [o for o, _ in writes], rejects)
     per_seq = topics.groupBy("sequence_name").agg(F.sum("message_count").alias("written"))
-    sizes = cat.source_bytes(catalog_rows, files).select("source_path", "episode_index", "local_bytes")
+    sizes = cat.source_bytes(shard_catalog_rows(eps), files).select("source_path", "episode_index", "local_bytes")
     ing = F.col("decision") == "ingest"
     result = (
         decided.join(eps.select(F.col("shard_path").alias("source_path"), "episode_index", "n_steps", F.col("root").alias("folder")), ["source_path", "episode_index"])
@@ -757,6 +820,26 @@ def bag_messages_by_type(msgs: DataFrame) -> tuple[list[tuple[str, DataFrame]],
     return writes, rejects
 
 
+def decide_bags(run: Run, msgs: DataFrame, bags: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``decision`` about every bag of the batch; ``will`` tells those to ingest, which have messages of a requested topic."""
+    per_bag = msgs.groupBy("bag_path").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_distinct(F.when(F.col("topic").isin(mml.REQUESTED_TOPICS), F.col("topic"))).alias("topics_found"),
+    )
+    catalog_rows = bags.select(
+        "sequence_name",
+        F.lit(mml.DATASET_ID).alias("dataset_id"),
+        F.lit("rosbag").alias("backend"),
+        F.col("bag_path").alias("source_path"),
+        F.lit(None).cast("long").alias("episode_index"),
+    )
+    decided = cat.skip_decisions(catalog_rows, existing_names(run, stored)).join(per_bag.withColumnRenamed("bag_path", "source_path"), "source_path", "left")
+    will = (F.col("decision") == "ingest") & (F.coalesce("n_messages", F.lit(0)) > 0) & (F.coalesce("topics_found", F.lit(0)) > 0)
+    decided = run.within(decided, episode_index=None).withColumn("will", will)
+    return wh.checkpoint_table(run.spark, decided, run.warehouse, f"bag_decisions/{run.key}")
+
+
+@journaled(mml.DATASET_ID)
 def ingest_bags(run: Run, bag_messages: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
     """Ingest ROS bags: the eight requested topics per bag, normalized by topic.
 
@@ -769,32 +852,8 @@ def ingest_bags(run: Run, bag_messages: DataFrame, files: DataFrame, stored: Dat
     bags = bag_file_table(files)
     msgs = mml.messages(bag_messages.join(bags.select("bag_path"), "bag_path", "left_semi"))
     requested = msgs.where(F.col("topic").isin(mml.REQUESTED_TOPICS))
-    per_bag = wh.checkpoint_table(
-        spark,
-        msgs.groupBy("bag_path").agg(
-            F.count(F.lit(1)).alias("n_messages"),
-            F.count_distinct(F.when(F.col("topic").isin(mml.REQUESTED_TOPICS), F.col("topic"))).alias("topics_found"),
-        ),
-        run.warehouse,
-        f"bag_counts/{run.run_id}",
-    )
-    base = bags.join(per_bag, "bag_path", "left")
-    catalog_rows = base.select(
-        "sequence_name",
-        F.lit(mml.DATASET_ID).alias("dataset_id"),
-        F.lit("rosbag").alias("backend"),
-        F.col("bag_path").alias("source_path"),
-        F.lit(None).cast("long").alias("episode_index"),
-    )
-    decided = wh.checkpoint_table(
-        spark,
-        cat.skip_decisions(catalog_rows, existing_names(run, stored)).join(
-            per_bag.withColumnRenamed("bag_path", "source_path"), "source_path", "left"
-        ),
-        run.warehouse,
-        f"bag_decisions/{run.run_id}",
-    )
-    will = (F.col("decision") == "ingest") & (F.coalesce("n_messages", F.lit(0)) > 0) & (F.coalesce("topics_found", F.lit(0)) > 0)
+    decided = decide_bags(run, msgs, bags, stored)
+    will = F.col("will")
     chosen = decided.where(will).select(F.col("source_path").alias("bag_path"))
     writes, rejects = bag_messages_by_type(requested.join(chosen, "bag_path", "left_semi"))
     run.write_all(writes, mml.DATASET_ID)
@@ -813,7 +872,7 @@ def ingest_bags(run: Run, bag_messages: DataFrame, files: DataFrame, stored: Dat
     )
     topics = _publish(run, mml.DATASET_ID, catalog_out, declared, [o for o, _ in writes], rejects)
     per_seq = topics.groupBy("sequence_name").agg(F.sum("message_count").alias("written"))
-    listed = wh.catalog(spark, run.warehouse).where(F.col("run_id") == run.run_id).select("sequence_name").distinct().withColumn(
+    listed = wh.catalog(spark, run.warehouse).where((F.col("run_id") == run.run_id) & (F.col("batch") == run.batch)).select("sequence_name").withColumn(
         "listed", F.lit(True)
     )
     status = (
@@ -880,22 +939,48 @@ def manifests_under(manifests: DataFrame, files: DataFrame) -> DataFrame:
     return keyed.join(listed, "_manifest_path", "left_semi").drop("_manifest_path")
 
 
+def steps_of_roots(steps: DataFrame, files: DataFrame, roots: DataFrame) -> DataFrame:
+    """Step rows of some roots; a file that isn't listed belongs to the folder three levels above it."""
+    listed = files.select(F.col("path").alias("source_path"), F.col("root").alias("_listed"))
+    steps = steps.join(listed, "source_path", "left").withColumn("root", F.coalesce("_listed", parent_dir(F.col("source_path"), 3)))
+    return steps.join(roots, "root", "left_semi").drop("_listed", "root")
+
+
+def planned_sequences(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> DataFrame:
+    """The sequences that :func:`ingest_all` would ingest: ``dataset_id, root, source_path, episode_index, sequence_name``."""
+    run = replace(run, run_id=f"{run.run_id}-plan")
+    stored, listing = tables["stored_sequences"], tables["recording_files"]
+    roots = lambda dataset_id: formats.where(F.col("dataset_id") == dataset_id).select("root")
+    files = lambda dataset_id: listing.join(roots(dataset_id), "root", "left_semi")
+    steps = steps_of_roots(tables["droid_steps"], files(droid.DATASET_ID), roots(droid.DATASET_ID))
+    bags = bag_file_table(files(mml.DATASET_ID))
+    messages = mml.messages(tables["bag_messages"].join(bags.select("bag_path"), "bag_path", "left_semi"))
+    shards = files(tfds.DATASET_ID)
+    episodes = tfds.episodes(present_records(tables["rt1_episodes"], shards), manifests_under(tables["tfds_manifests"], shards))
+    decided = [
+        decide_step_tables(run, steps, stored),
+        decide_recordings(run, recording_file_table(files(rs.DATASET_ID)), tables, stored),
+        decide_shards(run, episodes, stored),
+        decide_bags(run, messages, bags, stored).where("will"),
+    ]
+    columns = ["dataset_id", "source_path", "episode_index", "sequence_name"]
+    chosen = functools.reduce(DataFrame.union, (d.where("decision = 'ingest'").select(*columns) for d in decided))
+    owners = listing.select(F.col("path").alias("source_path"), "root").dropDuplicates(["source_path"])
+    return chosen.join(owners, "source_path", "left").withColumn("root", F.coalesce("root", parent_dir(F.col("source_path"), 3)))
+
+
+@journaled("all")
 def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> DataFrame:
     """Ingest every root as its dataset; a root that fails stops no other.
 
     ``formats`` has ``root, dataset_id`` (null when no format matched); a root of an unknown dataset fails.  All roots of a dataset are ingested by one job.
+    If the run is limited to some of :func:`planned_sequences`, only the datasets of these have a job.
     Only if it raises are they ingested one by one, each as a run of its own, and those that raise again are reported failed.
     """
     spark, stored = run.spark, tables["stored_sequences"]
-    fmt = wh.checkpoint_table(spark, formats, run.warehouse, f"formats/{run.run_id}")
-    def step_rows(files: DataFrame, roots: DataFrame) -> DataFrame:
-        listed = files.select(F.col("path").alias("source_path"), F.col("root").alias("_listed"))
-        steps = tables["droid_steps"].join(listed, "source_path", "left")
-        steps = steps.withColumn("root", F.coalesce("_listed", parent_dir(F.col("source_path"), 3)))
-        return steps.join(roots, "root", "left_semi").drop("_listed", "root")
-
+    fmt = wh.checkpoint_table(spark, formats, run.warehouse, f"formats/{run.key}")
     jobs = {
-        droid.DATASET_ID: lambda run, files, roots: ingest_step_tables(run, step_rows(files, roots), tables["video_frames"], files, stored),
+        droid.DATASET_ID: lambda run, files, roots: ingest_step_tables(run, steps_of_roots(tables["droid_steps"], files, roots), tables["video_frames"], files, stored),
         rs.DATASET_ID: lambda run, files, roots: ingest_recordings(run, recording_file_table(files), tables, tables["video_frames"], stored),
         tfds.DATASET_ID: lambda run, files, roots: ingest_shards(
             run, tables["rt1_episodes"], manifests_under(tables["tfds_manifests"], files), files, stored
@@ -904,7 +989,11 @@ def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> Da
     }
 
     unknown = F.when(F.col("dataset_id").isNull(), F.lit("no dataset format matched")).otherwise(F.lit("unknown dataset"))
-    parts = [_failed_roots(run, NO_DATASET, fmt.where(F.col("dataset_id").isNull() | ~F.col("dataset_id").isin(list(jobs))), unknown)]
+    no_job = F.col("dataset_id").isNull() | ~F.col("dataset_id").isin(list(jobs))
+    parts = [_failed_roots(run, NO_DATASET, fmt.where(no_job & F.lit(run.only is None)), unknown)]
+    if run.only is not None:
+        wanted = {r["dataset_id"] for r in run.only.select("dataset_id").distinct().collect()}
+        jobs = {k: job for k, job in jobs.items() if k in wanted}
 
     def ingest_roots(dataset_id: str, own_run: Run, roots: DataFrame) -> DataFrame:
         rows = jobs[dataset_id](own_run, tables["recording_files"].join(roots, "root", "left_semi"), roots.select("root"))
@@ -920,7 +1009,7 @@ def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> Da
         except Exception:  # find the roots that are to blame
             for n, row in enumerate(roots.select("root").orderBy("root").collect()):  # a dataset has a handful of roots
                 one = roots.where(F.col("root") == row["root"])
-                own_run = Run(spark, run.warehouse, f"{run.run_id}-{dataset_id}-{n}")
+                own_run = replace(run, run_id=f"{run.run_id}-{dataset_id}-{n}", retry_of=run.run_id)
                 try:
                     parts.append(ingest_roots(dataset_id, own_run, one))
                 except Exception as error:
@@ -929,3 +1018,44 @@ def ingest_all(run: Run, tables: dict[str, DataFrame], formats: DataFrame) -> Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Changed sources
+# ---------------------------------------------------------------------------
+
+
+def refresh_actions(stored: DataFrame, steps: DataFrame, files: DataFrame) -> DataFrame:
+    """What to do about each step-table sequence that is stored or has a source: ``sequence_name, source_path, episode_index, action``.
+
+    ``new`` isn't stored yet; ``replaced`` has a source file that changed after it was stored (``stored_at``);
+    ``orphaned`` has no source any more; all others, also those whose file isn't listed, are ``kept``.  Of sources
+    that give the same name the first counts.
+    """
+    source = F.struct("source_path", F.col("episode_index").cast("long").alias("episode_index"))
+    found = droid.discover_episodes(steps).groupBy("sequence_name").agg(F.min(source).alias("source"))
+    changed = files.groupBy(F.col("path").alias("source_path")).agg(F.max("modified").alias("modified"))
+    known = stored.groupBy("sequence_name").agg(F.max("stored_at").alias("stored_at"), F.lit(True).alias("is_stored"))
+    both = found.join(known, "sequence_name", "full").select("sequence_name", "source.*", "stored_at", "is_stored").join(changed, "source_path", "left")
+    action = (
+        F.when(F.col("is_stored").isNull(), "new")
+        .when(F.col("source_path").isNull(), "orphaned")
+        .when(F.col("modified") > F.col("stored_at"), "replaced")
+        .otherwise("kept")
+    )
+    return both.select("sequence_name", "source_path", "episode_index", action.alias("action"))
+
+
+def refresh_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: DataFrame) -> DataFrame:
+    """Ingest new step-table episodes and replace those whose source changed; :func:`refresh_actions` with the ``message_count`` written.
+
+    Publication switches all of them at once: until then readers find the old messages, afterwards the new ones.
+    Without a change nothing is written.
+    """
+    stored = wh.catalog(run.spark, run.warehouse).where(F.col("dataset_id") == droid.DATASET_ID)
+    actions = wh.checkpoint_table(run.spark, refresh_actions(stored, steps, files), run.warehouse, f"droid_refresh/{run.key}")
+    due = actions.where("action in ('new', 'replaced')")
+    if due.isEmpty():
+        return actions.withColumn("message_count", F.lit(None).cast("long"))
+    written = ingest_step_tables(replace(run, only=due, replaces=True), steps, frames, files, stored)
+    return actions.join(written.select("sequence_name", "message_count"), "sequence_name", "left")

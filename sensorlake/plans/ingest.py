@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import catalog as cat
-from sensorlake.operators import ingest, reports
+from sensorlake.operators import droid, ingest, reports
 from sensorlake.operators.files import detect_format, named_format
 from sensorlake.operators.topic_formats import topic_formats
 from sensorlake.session import fresh_warehouse, new_run_id
@@ -71,6 +71,15 @@ def ingest_mml_root(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("sequence_name", "bag_path", "status", "topics_found", "messages")
 
 
+def refresh_changed_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring a store that holds the sequences of earlier runs up to date with the step tables; one row per sequence."""
+    t = load_tables(spark, tables_dir, ["recording_files", "droid_steps", "video_frames", "stored_sequences"])
+    run = new_run(spark)
+    wh.import_entries(spark, run.warehouse, t["stored_sequences"].where(F.col("dataset_id") == droid.DATASET_ID), droid.DATASET_ID, "imported")
+    out = ingest.refresh_step_tables(run, t["droid_steps"], t["video_frames"], t["recording_files"])
+    return out.select("sequence_name", "source_path", "action", "message_count")
+
+
 def verify_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bag sequence a run ingested, checked against the catalog after publication."""
     t = load_tables(spark, tables_dir, ["recording_files", "bag_messages", "stored_sequences"])

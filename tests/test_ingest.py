@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
+from collections import Counter
+from datetime import datetime
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -25,10 +30,10 @@ def test_second_run_writes_nothing(spark, sf01, tmp_path) -> None:
     t = step_tables(spark, sf01)
     warehouse = str(tmp_path / "wh")
     _, first = run_droid(spark, t, warehouse)
-    first_rows = {r["sequence_name"]: r for r in first.collect()}
-    ingested = {n for n, r in first_rows.items() if r["status"] == "ingested"}
-    assert ingested
-    for r in first_rows.values():
+    first_rows = first.collect()
+    ingested = [r["sequence_name"] for r in first_rows if r["status"] == "ingested"]
+    assert ingested and len(set(ingested)) == len(ingested)
+    for r in first_rows:
         if r["status"] == "ingested":
             assert r["message_count"] >= 17 * r["rows"] and r["topic_count"] == 20
     _, second = run_droid(spark, t, warehouse)
@@ -121,3 +126,62 @@ def test_shard_ingest_has_one_row_per_record_and_roots_from_the_listing(spark, d
     assert out.select("shard_path", "episode_index").distinct().count() == records
     listed_roots = {r["root"] for r in t["recording_files"].collect()}
     assert {r["root"] for r in out.collect()} <= listed_roots
+
+
+def test_changed_sources_replace_stored_episodes(spark, sf01, tmp_path) -> None:
+    columns = spark.read.parquet(f"{sf01}/droid_steps.parquet").schema
+    day = lambda n: datetime(2026, 3, n)
+    listing = lambda **days: spark.createDataFrame(
+        [("/r", f"/r/data/chunk-000/{k}.parquet", 10, day(n)) for k, n in days.items()], "root string, path string, length bigint, modified timestamp"
+    )
+
+    def steps(**rows):
+        places = spark.createDataFrame([(f"/r/data/chunk-000/{k}.parquet", i) for k, n in rows.items() for i in range(n)], "source_path string, row_index bigint")
+        others = {c.name: F.lit(0 if c.name == "episode_index" else None).cast(c.dataType) for c in columns if c.name not in places.columns}
+        return places.withColumns(others)
+
+    frames = spark.createDataFrame([], "video_path string, frame_idx bigint, frame_time double, image binary")
+    warehouse = str(tmp_path / "wh")
+    stored = [(f"droid_{k}_ep0", day(n), 5) for k, n in {"a": 2, "b": 2, "gone": 2}.items()]
+    wh.import_entries(spark, warehouse, spark.createDataFrame(stored, "sequence_name string, stored_at timestamp, stored_bytes bigint"), "droid", "old")
+
+    def refresh(rows, files) -> dict[str, tuple]:
+        run = plans.new_run(spark, warehouse)
+        out = ingest.refresh_step_tables(run, rows, frames, files).collect()
+        return {r.sequence_name.split("_")[1]: (r.action, r.message_count) for r in out}
+
+    velocities = lambda: Counter(r.sequence_name for r in wh.visible_messages(spark, warehouse, "Velocity").collect())
+    rows, files = steps(a=2, b=3, c=4, d=1), listing(a=1, b=3, c=1)
+    assert refresh(rows, files) == {"a": ("kept", None), "b": ("replaced", 51), "c": ("new", 68), "d": ("new", 17), "gone": ("orphaned", None)}
+    assert velocities() == {"droid_b_ep0": 3, "droid_c_ep0": 4, "droid_d_ep0": 1}
+    before = wh.catalog(spark, warehouse).select("sequence_name", "run_id", "stored_at").collect()
+    assert {a for a, _ in refresh(rows, files).values()} == {"kept", "orphaned"}
+    assert sorted(before) == sorted(wh.catalog(spark, warehouse).select("sequence_name", "run_id", "stored_at").collect())
+    later = spark.createDataFrame([("/r", "/r/data/chunk-000/c.parquet", 10, datetime(2100, 1, 1))], files.schema)
+    half = dataclasses.replace(plans.new_run(spark, warehouse), stop_after_writes=8)
+    with pytest.raises(ingest.IngestStopped):
+        ingest.refresh_step_tables(half, steps(c=6), frames, later)
+    assert velocities()["droid_c_ep0"] == 4
+    assert refresh(steps(c=6), later)["c"] == ("replaced", 102)
+    assert velocities() == {"droid_b_ep0": 3, "droid_c_ep0": 6, "droid_d_ep0": 1}
+
+
+def test_a_killed_run_keeps_its_finished_batches(spark, sf01, tmp_path) -> None:
+    t = step_tables(spark, sf01)
+    whole = str(tmp_path / "whole")
+    run_droid(spark, t, whole)
+    expected = {r["sequence_name"]: r["message_count"] for r in streaming.visible_message_counts(spark, whole).collect()}
+    names = wh.catalog(spark, whole).select("source_path", "episode_index", "sequence_name").collect()
+    part = lambda rows: spark.createDataFrame(rows, "source_path string, episode_index bigint, sequence_name string")
+    warehouse = str(tmp_path / "killed")
+    first = plans.new_run(spark, warehouse)
+    args = (t["droid_steps"], t["video_frames"], t["recording_files"], t["stored_sequences"])
+    ingest.ingest_step_tables(dataclasses.replace(first, only=part(names[:5])), *args)
+    with pytest.raises(ingest.IngestStopped):
+        ingest.ingest_step_tables(first.next_batch(part(names[5:]), stop_after_writes=3), *args)
+    second, _ = run_droid(spark, t, warehouse)
+    published = {r.sequence_name: r.run_id for r in wh.catalog(spark, warehouse).collect()}
+    assert {n for n, run in published.items() if run == first.run_id} == {r.sequence_name for r in names[:5]}
+    assert {r["sequence_name"]: r["message_count"] for r in streaming.visible_message_counts(spark, warehouse).collect()} == expected
+    runs = {r.run_id: (r.status, r.published) for r in wh.runs(spark, warehouse).collect()}
+    assert runs == {first.run_id: ("interrupted", 5), second.run_id: ("finished", len(names) - 5)}
