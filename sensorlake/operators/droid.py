@@ -68,6 +68,15 @@ TOPIC_ONTOLOGY: dict[str, str] = {
 }
 TABLE_TOPICS = [t for t, o in TOPIC_ONTOLOGY.items() if o != "CompressedImage"]
 
+# The column without which a table topic has no source.
+SOURCE_COLUMN: dict[str, str] = {
+    **{t: columns[0] for t, columns in (JOINT_TOPICS | END_EFFECTOR_TOPICS).items()},
+    **BOOLEAN_TOPICS,
+    **FLOAT64_TOPICS,
+    **INT64_TOPICS,
+    **{t: t.lstrip("/").replace("/", "_") for t in [*POSE_TOPICS, VELOCITY_TOPIC]},
+}
+
 # Per-episode descriptive columns, taken from the episode's first row.
 METADATA_COLUMNS = [
     "language_instruction",

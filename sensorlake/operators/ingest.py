@@ -41,6 +41,7 @@ from sensorlake.operators import droid, mml, tfds
 from sensorlake.operators import reassemble as rs
 from sensorlake.operators.files import discover_files, with_rel_path
 from sensorlake.operators.topic_formats import as_details, topic_formats
+from sensorlake.sources import step_files
 from sensorlake.sources import warehouse as wh
 
 # Error of a sequence that was written but is missing from the catalog afterwards.
@@ -232,9 +233,13 @@ def decide_step_tables(run: Run, steps: DataFrame, stored: DataFrame) -> DataFra
 
 
 @journaled(droid.DATASET_ID)
-def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
+def ingest_step_tables(
+    run: Run, steps: DataFrame, frames: DataFrame, files: DataFrame, stored: DataFrame, missing: DataFrame | None = None
+) -> DataFrame:
     """Ingest every step-table episode; one result row per discovered episode.
 
+    ``missing`` (``source_path, topic, missing_paths``) lists topics without a source column in their file; they stay empty.
+
     Result: ``sequence_name, source_path, episode_index, status, rows,
     message_count, topic_count``.
     """
@@ -256,6 +261,9 @@ def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: Dat
         ("Integer64", scalars["Integer64"]),
         ("CompressedImage", droid.camera_messages(droid.align_episode_frames(steps, frames, staged))),
     ]
+    if missing is not None:
+        missing = decided.join(missing, "source_path").select("sequence_name", "topic", "missing_paths")
+        writes = [(o, messages.join(missing, ["sequence_name", "topic"], "left_anti")) for o, messages in writes]
     run.write_all(writes, droid.DATASET_ID)
 
     ingested = decided.where(F.col("decision") == "ingest")
@@ -265,6 +273,10 @@ def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: Dat
     declared = ingested.select("sequence_name", "rows", F.inline(topic_rows)).withColumn(
         "expected_count", F.when(F.col("ontology") != "CompressedImage", F.col("rows"))
     )
+    if missing is not None:
+        declared = declared.join(missing, ["sequence_name", "topic"], "left").withColumn(
+            "expected_count", F.when(F.col("missing_paths").isNull(), F.col("expected_count")).otherwise(0)
+        )
     published = ingested.join(meta.select("source_path", "episode_index", *droid.METADATA_COLUMNS, "is_episode_successful"), droid.SEQUENCE_KEYS, "left")
     details = F.map_concat(
         F.create_map(F.lit("episode_index"), F.col("episode_index").cast("string")),
@@ -316,6 +328,44 @@ def ingest_step_tables(run: Run, steps: DataFrame, frames: DataFrame, files: Dat
     )
 
 
+def ingest_step_files(run: Run, folder: str) -> DataFrame:
+    """Ingest the episodes of all step files below a folder; unreadable files are logged as failed.
+
+    Files may lack columns: a topic whose column is missing stays empty.  Result, a row for each file:
+    ``source_path, status`` (``read`` or ``unreadable``), its ``episodes``, those ``ingested`` and their ``messages``.
+    """
+    spark = run.spark
+    files = wh.checkpoint_table(spark, step_files.list_step_files(spark, folder), run.warehouse, f"step_files/{run.key}")
+    files = files.withColumns({"source_path": step_files.plain_path(F.col("path")), "root": F.lit(folder)})
+    files = files.where(droid.is_data_file(F.substring("source_path", F.length(step_files.plain_path(F.lit(folder))) + 1, F.lit(1 << 20))))
+    topics = F.array(*(F.struct(F.lit(t).alias("topic"), F.lit(c).alias("column")) for t, c in droid.SOURCE_COLUMN.items()))
+    own = F.transform("columns", lambda c: F.replace(c, F.lit("."), F.lit("_")))
+    missing = files.where("error is null").select("source_path", own.alias("own"), F.inline(topics)).where(~F.array_contains("own", F.col("column")))
+    missing = missing.select("source_path", "topic", F.array("column").alias("missing_paths"))
+    frames = spark.createDataFrame([], "video_path string, frame_idx bigint, frame_time double, image binary")
+    listing = files.select("root", F.col("source_path").alias("path"), "length", "modified")
+    steps = step_files.read_step_files(spark, files)
+    found = ingest_step_tables(run, steps, frames, listing, spark.createDataFrame([], "sequence_name string"), missing)
+
+    unreadable = files.where("error is not null").select(
+        "root",
+        "source_path",
+        F.lit(None).cast("long").alias("episode_index"),
+        F.lit(None).cast("string").alias("sequence_name"),
+        F.lit("failed").alias("status"),
+        F.col("length").alias("local_bytes"),
+        F.lit(0).alias("message_count"),
+        "error",
+    )
+    _log(replace(run, batch=run.batch + 1), droid.DATASET_ID, unreadable)
+    counts = found.groupBy("source_path").agg(
+        F.count("*").alias("episodes"), F.count_if(F.col("status") == "ingested").alias("ingested"), F.sum("message_count").alias("messages")
+    )
+    status = F.when(F.col("error").isNull(), "read").otherwise("unreadable").alias("status")
+    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return files.join(counts, "source_path", "left").select("source_path", status, none("episodes"), none("ingested"), none("messages"))
+
+
 # ---------------------------------------------------------------------------
 # HDF5 recordings
 # ---------------------------------------------------------------------------
