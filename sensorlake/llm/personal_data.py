@@ -40,33 +40,63 @@ CREDENTIAL = r"(?i)(?:pass|pwd|secret|token|key|auth)[a-z_]*[\"']?\s*[=:]\s*[\"'
 #: How keys of common services begin.
 KEY_PREFIX = r"^(?:AKIA|ASIA|ghp_|sk-|xox[bp]-)"
 CONTEXT = 24
+#: Matches of a text that are gathered at a time.
+PART = 128
 MAX_CANDIDATES = 20_000
 PRECISION = 0.98
 
 SPAN = "array<struct<first:int,last:int,kind:int>>"
 
 
-def places(text: Column, pattern: str, overlapping: bool = False) -> Column:
-    """Start, end and value of each match, from the lengths of the matches and of what lies between them.
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once; written twice into a lambda, it would be computed for each element."""
+    return F.transform(F.array(value), use)[0]
 
-    With ``overlapping``, a match may start within the one before it.
+
+def places(text: Column, pattern: str, overlapping: bool = False, keep=lambda value: F.lit(True)) -> Column:
+    """Start, end and value of each match that passes ``keep``, from the lengths of the matches and of what lies between them.
+
+    With ``overlapping``, a match may start within the one before it, and has the ``CONTEXT`` characters ``before`` it and the
+    one ``after`` it.  Each step of a fold copies what the fold has gathered, so matches are gathered in parts of ``PART``:
+    the first fold finds where each part begins, and a fold for each part its matches.
     """
-    if overlapping:  # matches of no width, each with its value ahead; one at the very start would not split the text, so a space goes before it
-        text, gaps, group = F.concat(F.lit(" "), text), f"(?={pattern})", 1
-        values = f"(?=({pattern}))"
+    if overlapping:  # matches of no width, each with its value ahead; the text is padded as every value is read with one more character
+        text, gaps, group = F.concat(F.lit(" "), text, F.lit("\n")), f"(?={pattern})", 1
+        values = rf"(?=((?:{pattern})[\s\S]))"
     else:
         gaps, values, group = pattern, pattern, 0
+    fields = ["first:int", "last:int", "value:string", *(["before:string", "after:string"] if overlapping else [])]
+    none = lambda kind: F.expr(f"cast(array() as array<{kind}>)")
     pairs = F.arrays_zip(F.split(text, gaps, -1).alias("gap"), F.regexp_extract_all(text, F.lit(values), F.lit(group)).alias("value"))
-    empty = F.struct(F.lit(-group).alias("at"), F.expr("cast(array() as array<struct<first:int,last:int,value:string>>)").alias("found"))
 
-    def step(done: Column, pair: Column) -> Column:
-        first = done["at"] + F.length(pair["gap"])
-        last = first + F.coalesce(F.length(pair["value"]), F.lit(0))
-        own = F.array(F.struct(first.alias("first"), last.alias("last"), pair["value"].alias("value")))
-        at = first if overlapping else last
-        return F.struct(at.alias("at"), F.when(pair["value"].isNull(), done["found"]).otherwise(F.concat(done["found"], own)).alias("found"))
+    def after_gap(at: Column, pair: Column) -> Column:
+        """The place after a gap, with the characters before it."""
+        tail = [F.right(F.concat(at["tail"], pair["gap"]), F.lit(CONTEXT))] if overlapping else [F.lit("")]
+        return F.struct((at["n"] + F.length(pair["gap"])).alias("n"), tail[0].alias("tail"))
+
+    def after_match(at: Column, pair: Column) -> Column:
+        return at if overlapping else F.struct((at["n"] + F.coalesce(F.length(pair["value"]), F.lit(0))).alias("n"), at["tail"].alias("tail"))
 
-    return F.aggregate(pairs, empty, step, lambda done: done["found"])
+    def match(at: Column, value: Column) -> Column:
+        size = F.length(value) - group
+        columns = [at["n"], at["n"] + size, F.substring(value, F.lit(1), size) if overlapping else value, *([at["tail"], F.right(value, F.lit(1))] if overlapping else [])]
+        return F.struct(*(c.alias(f.split(":")[0]) for c, f in zip(columns, fields)))
+
+    def step(done: Column, pair: Column) -> Column:
+        own = lambda at: F.when(pair["value"].isNotNull() & keep(pair["value"]), F.concat(done["found"], F.array(match(at, pair["value"])))).otherwise(done["found"])
+        return bound(after_gap(done["at"], pair), lambda at: F.struct(after_match(at, pair).alias("at"), own(at).alias("found")))
+
+    begin = F.struct(F.lit(-group).alias("n"), F.lit("").alias("tail"))
+    passed = lambda part, at: F.aggregate(part, at, lambda at, pair: after_match(after_gap(at, pair), pair))
+    starts = lambda parts: F.aggregate(
+        parts,
+        F.struct(begin.alias("at"), none("struct<n:int,tail:string>").alias("all")),
+        lambda done, part: F.struct(passed(part, done["at"]).alias("at"), F.concat(done["all"], F.array(done["at"])).alias("all")),
+        lambda done: done["all"],
+    )
+    found = lambda part, at: F.aggregate(part, F.struct(at.alias("at"), none(f"struct<{','.join(fields)}>").alias("found")), step, lambda done: done["found"])
+    cut = lambda pairs: F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / PART).cast("int")), lambda i: F.slice(pairs, i * PART + 1, F.lit(PART)))
+    return bound(bound(pairs, cut), lambda parts: F.flatten(F.zip_with(parts, starts(parts), found)))
 
 
 def digits(value: Column) -> Column:
@@ -99,7 +129,7 @@ def by_rules(text: Column) -> Column:
     """Spans of all rules, by start and kind."""
     found = []
     for kind, pattern in RULES.items():
-        hits = F.filter(places(text, pattern), lambda m: valid(kind, m["value"]))
+        hits = places(text, pattern, keep=lambda value: valid(kind, value))
         spans = F.transform(hits, lambda m: F.struct(m["first"].alias("first"), m["last"].alias("last"), F.lit(KINDS.index(kind)).alias("kind")))
         found.append(F.when(F.contains(text, F.lit("@" if kind == "email" else "+")) if kind in ("email", "phone") else text.rlike("[0-9]"), spans))
     spans = F.concat(*(F.coalesce(f, F.expr(f"cast(array() as {SPAN})")) for f in found))
@@ -136,8 +166,10 @@ def proposals(text: Column, pattern: str, shorter: list[str]) -> Column:
         return found
 
     def own(m: Column) -> Column:
-        values = F.array_distinct(F.array(m["value"], *(F.regexp_extract(m["value"], f"^{p}", 0) for p in shorter)))
-        return F.transform(F.filter(values, lambda v: v != ""), lambda v: F.struct(m["first"].alias("first"), (m["first"] + F.length(v)).alias("last"), v.alias("value")))
+        begins = F.array_distinct(F.array(m["value"], *(F.regexp_extract(m["value"], f"^{p}", 0) for p in shorter)))
+        after = lambda v: F.when(v == m["value"], m["after"]).otherwise(F.substring(m["value"], F.length(v) + 1, F.lit(1)))
+        part = lambda v: F.struct(m["first"].alias("first"), (m["first"] + F.length(v)).alias("last"), v.alias("value"), m["before"].alias("before"), after(v).alias("after"))
+        return F.transform(F.filter(begins, lambda v: v != ""), part)
 
     return F.flatten(F.transform(found, own))
 
@@ -151,8 +183,8 @@ def candidates(text: Column) -> Column:
             m["last"].alias("last"),
             F.lit(KINDS.index(kind)).alias("kind"),
             m["value"].alias("value"),
-            F.substring(text, F.greatest(m["first"] - CONTEXT, F.lit(0)) + 1, F.least(m["first"], F.lit(CONTEXT))).alias("before"),
-            F.substring(text, m["last"] + 1, F.lit(1)).alias("after"),
+            m["before"].alias("before"),
+            m["after"].alias("after"),
         )
         found.append(F.transform(proposals(text, pattern, shorter), full))
     return F.when(text.rlike("[0-9]"), F.transform(F.concat(*found), lambda c: F.struct(c["first"], c["last"], c["kind"], *traits(c))))
