@@ -160,7 +160,7 @@ def write_counts(rows: DataFrame, folder: str, firsts: np.ndarray, extra: Callab
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part, keys, counts in merged(batches):
             write_array(f"{folder}/keys-{part:05d}", keys)
-            write_array(f"{folder}/counts-{part:05d}", counts.astype(np.uint32))
+            write_array(f"{folder}/counts-{part:05d}", counts.astype(np.uint64))
             yield summary(part, counts)
             if extra:
                 yield from extra(keys, counts)

@@ -101,7 +101,7 @@ class Model:
         words, place = np.unique(tokens, return_inverse=True)
         at = self.vocabulary.find(words)  # in order, but for the -1 of unknown words
         known = at >= 0
-        of = lambda name: np.bincount(np.flatnonzero(known), self.vocabulary.take(name, np.uint32, at[known]), len(at))
+        of = lambda name: np.bincount(np.flatnonzero(known), self.vocabulary.take(name, np.uint64, at[known]), len(at))
         size, n_pairs = int(self.vocabulary.starts[-1]), max(1, int(self.pairs.starts[-1]))
         distinct = max(0, size - 1)  # without the start mark
         seen, before = of("counts"), of("before")
@@ -116,7 +116,7 @@ class Model:
         keys, back = np.unique(PairKeys(size).join(at[left[both]], at[right[both]]), return_inverse=True)
         found = self.pairs.find(keys)
         counts = np.zeros(len(keys))
-        counts[found >= 0] = self.pairs.take("counts", np.uint32, found[found >= 0])
+        counts[found >= 0] = self.pairs.take("counts", np.uint64, found[found >= 0])
         p[both] += apply(self.pair_discounts, counts)[back] / seen[left[both]]
 
         scored, p = np.ones(len(tokens)), np.r_[1, p]
@@ -170,7 +170,7 @@ def train(docs: DataFrame, text: str = "text", parts: int | None = None) -> Mode
 
     def write_stats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kind, part, keys, counts in merged(batches):
-            dense = np.zeros(ids[part + 1] - ids[part], np.uint32)
+            dense = np.zeros(ids[part + 1] - ids[part], np.uint64)
             dense[keys.astype(np.int64) - ids[part]] = counts
             write_array(f"{folder}/words/{STATS[kind]}-{part:05d}", dense)
             if STATS[kind] == "before":
