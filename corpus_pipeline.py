@@ -42,13 +42,14 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 @carrying
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of its repeated rows.
+    """Keep one document of each group of near duplicates, the one with the smallest id (null before all), and one of its repeated rows.
 
-    Rows that share an id stay or go together; different texts among them, and among rows without an id, all stay.
+    Different texts that share an id are documents of their own; among near duplicates with the same id a hash of the text decides.
     """
-    groups = simhash.near_duplicates(docs, words=4, distance=4)
-    dropped = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = simhash.near_duplicates(keyed, "_key", words=4, distance=4)
+    dropped = groups.where("component_id != _key").select("_key").distinct()
+    return keyed.join(dropped, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 @carrying

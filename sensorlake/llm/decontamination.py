@@ -52,8 +52,9 @@ class Pattern:
 
 
 class Matcher:
-    def __init__(self, items: list[tuple[str, str]], rate: float) -> None:
-        self.ids, self.patterns = [i for i, _ in items], [Pattern(t, int(rate * len(t))) for _, t in items]
+    def __init__(self, items: list[tuple[str, str]], rate: float, least: int) -> None:
+        self.ids, self.least = [i for i, _ in items], least
+        self.patterns = [Pattern(t, int(rate * len(t)) if len(t) >= least else 0) for _, t in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, ((_, text), pattern) in enumerate(zip(items, self.patterns)):
             parts = pattern.budget + 1
@@ -71,6 +72,8 @@ class Matcher:
         for end, (size, owners) in self.pieces.iter(text):
             for n, offset in owners:
                 pattern, begin = self.patterns[n], end + 1 - size - offset
+                if pattern.size < self.least and (text[max(0, begin - 1) : begin].isalnum() or text[end + 1 : end + 2].isalnum()):
+                    continue  # a short item inside a longer word or number
                 slot = begin // (pattern.budget + 1)  # two windows that begin so close by cover the same copies
                 if (n, slot) in seen or best.get(n, (1,))[0] == 0:
                     continue
@@ -83,11 +86,11 @@ class Matcher:
         return [{"item_id": self.ids[n], "edits": e, "first": a, "last": b} for n, (e, a, b) in sorted(best.items())]
 
 
-def item_blocks(items: DataFrame, item_id: str, text: str, least: int) -> Iterator[list[tuple[str, str]]]:
-    """Items of at least ``least`` characters, in blocks of bounded size."""
+def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str, str]]]:
+    """All items with any text, in blocks of bounded size."""
     block, held = [], 0
     for row in items.select(items[item_id].cast("string"), items[text].cast("string")).toLocalIterator():
-        if len(own := normalized(row[1])) >= least:
+        if own := normalized(row[1]):
             block.append((row[0], own))
             held += len(own)
             if held >= BLOCK:
@@ -103,17 +106,17 @@ def find_items(
     """All columns of ``docs`` with ``matches``: the items found in each text with at most ``rate`` edits a character.
 
     A match has the item's id, the number of edits, and the characters it covers in the normalized text (the first
-    one is exact when nothing was inserted or deleted).  Items of fewer than ``least`` characters are too common to
-    tell a leak and match nothing; null and empty texts have no matches.  Repeated items each match.
+    one is exact when nothing was inserted or deleted).  Items of fewer than ``least`` characters match without edits
+    and between word borders only.  Null and empty items match nothing, null and empty texts have no matches.  Repeated items each match.
     """
     kept = [c for c in docs.columns if c != "matches"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema), f"matches {MATCHES}"])
     out = docs.select(*kept)
-    blocks = list(item_blocks(items, item_id, item_text, least)) or [[]]
+    blocks = list(item_blocks(items, item_id, item_text)) or [[]]
     for number, block in enumerate(blocks):
 
         def run(batches: Iterable[pa.RecordBatch], block=block, number=number) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(block, rate) if block else None
+            matcher = Matcher(block, rate, least) if block else None
             for batch in batches:
                 found = [matcher.matches(normalized(t.as_py())) if matcher else [] for t in batch[text]]
                 if number:

@@ -7,11 +7,12 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 import xxhash
 
 import corpus_pipeline
-from sensorlake.llm import language_model, quality, sharding, simhash, url_filter
+from sensorlake.llm import counts, language_model, quality, sharding, simhash, url_filter
 
 
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark) -> None:
@@ -131,3 +132,21 @@ def test_pipeline_stages_keep_the_columns_and_take_odd_rows(spark, data_dir) ->
         assert out.columns == docs.columns
         assert 0 < out.count() <= docs.count()
         assert apply(spark, docs.limit(0), str(data_dir / "odd")).count() == 0
+
+
+def test_different_texts_that_share_an_id_stay(spark) -> None:
+    texts = {"a": "the robot arm moves a red cup", "b": "ein anderer text ohne gemeinsame worte hier"}
+    rows = [(2, "b"), (5, "b"), (5, "a"), (9, "a"), (9, "a"), (None, "a")]
+    docs = spark.createDataFrame([(i, texts[t], "en", "x", 1) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = lambda docs: sorted(((r.doc_id, r.text[0]) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()), key=str)
+    assert kept(docs.where("doc_id is not null")) == [(2, "e"), (5, "t")]
+    assert kept(docs) == [(2, "e"), (None, "t")]
+
+
+def test_counts_beyond_32_bits_come_back_whole(spark, tmp_path) -> None:
+    keys, many = np.array([3, 9], np.uint64), np.array([1, (1 << 40) + 1])
+    firsts = counts.bounds(1, 64)
+    rows = spark.createDataFrame([(0, 0, counts.pack(np.diff(keys, prepend=np.uint64(0))), counts.pack(many))], counts.RUNS)
+    made = counts.summaries(counts.write_counts(rows, str(tmp_path / "words"), firsts), 1)
+    stored = counts.Arrays(str(tmp_path / "words"), made[:, 0].tolist(), firsts)
+    assert stored.take("counts", np.uint64, stored.find(keys)).tolist() == many.tolist() and made[0, 1] == many.sum()

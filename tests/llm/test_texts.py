@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -113,3 +114,31 @@ def test_model_finds_a_phone_number_beside_other_numbers(spark, data_dir) -> Non
         [("phone", "+1 (617) 555-0123"), ("ip", "10.137.22.204"), ("phone", "+1 (617) 555-0199")],
         [("phone", "+1 (617) 555-0123"), ("card", "4539148803436467")],
     ]
+
+
+def test_rules_equal_plain_searches_also_in_texts_full_of_matches(spark) -> None:
+    draw = random.Random(5)
+    pieces = ["a.b@c.org", "@x.y", "a@b", "10.0.0.255", "1.2.3.4.5.6.7.8", "256.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (826) 555-4081", "+49 30 1", "12", "é", "+", "x1", "\n"]
+    texts = ["".join(draw.choice(pieces) + draw.choice([" ", " ", "", ","]) for _ in range(draw.randint(0, 12))) for _ in range(300)]
+    texts += [" ".join(f"a{i}@b.de" for i in range(5000)), " ".join(str(draw.randint(10, 99)) for _ in range(60_000)), "1" * 3000]
+
+    def luhn(number: str) -> bool:
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
+
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(re.sub("[^0-9]", "", v)) <= 19 and luhn(re.sub("[^0-9]", "", v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(re.sub("[^0-9]", "", v)) <= 15),
+    }
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), None).collect()
+    for row in found:
+        want = [(m.start(), personal_data.KINDS.index(kind), m.end()) for kind, (pattern, right) in checks.items() for m in re.finditer(pattern, row.text) if right(m[0])]
+        assert [(s["first"], s["kind"], s["last"]) for s in row.rule_spans] == sorted(want), row.text[:200]
+
+
+def test_short_items_match_whole_words_without_edits(spark) -> None:
+    items = spark.createDataFrame([("a", "Open  it"), ("b", ""), ("c", None), ("d", "7")], "item_id string, text string")
+    texts = ["first open it, then", "reopen it", "open its", "OPEN\nIT", "open at", "17 or 70", "7", None, ""]
+    found = decontamination.find_items(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), items).collect()
+    assert {r.id: [m["item_id"] for m in r.matches] for r in found if r.matches} == {0: ["a"], 3: ["a"], 6: ["d"]}
