@@ -101,33 +101,35 @@ def _topic_fields(spark_df: DataFrame) -> DataFrame:
     return spark_df.sparkSession.createDataFrame(rows, "topic string, clock string, array_path string, field string, width int")
 
 
+#: Rows of an array whose presence is kept in one number.
+STRETCH = 32
+
+
 def first_bad_rows(clocks: DataFrame, arrays: DataFrame) -> DataFrame:
     """Per (file, robot topic) with a clock: the first missing field row and the first bad-width row.
 
-    A field's first missing row is the smallest position ``i >= 0`` it lacks: 0
-    if it has no row 0, else the smallest ``idx + 1`` whose successor is absent
-    (an anti-join of the array with itself shifted by one, so no array is
-    sorted in one task).
+    A field's first missing row is the smallest position ``i >= 0`` it lacks.  One pass over the arrays marks the
+    positions of each stretch of ``STRETCH`` rows as bits of a number; only these numbers are put in order.
     """
     fields = F.broadcast(_topic_fields(arrays))
-    arr = arrays.select("source_file", "array_path", "idx", F.size("values").alias("n"))
-    pos = arr.select("source_file", "array_path", "idx")
-    succ_missing = (
-        pos.alias("a")
-        .join(
-            pos.select("source_file", "array_path", (F.col("idx") - 1).alias("idx")).alias("b"),
-            ["source_file", "array_path", "idx"],
-            "left_anti",
-        )
-        .select("source_file", "array_path", (F.col("idx") + 1).alias("gap"))
-    )
-    gaps = succ_missing.groupBy("source_file", "array_path").agg(F.min("gap").alias("gap"))
-    has_zero = pos.where(F.col("idx") == 0).select("source_file", "array_path").distinct().withColumn("zero", F.lit(True))
-    widths = (
-        arr.join(fields.select("array_path", "width").distinct(), "array_path")
-        .where(F.col("width").isNotNull() & ~F.coalesce(F.col("n") == F.col("width"), F.lit(False)))
+    idx, width = F.col("idx"), F.col("width")
+    bad = width.isNotNull() & ~F.coalesce(F.size("values") == width, F.lit(False))
+    stretches = (
+        arrays.where(idx >= 0)
+        .join(fields.select("array_path", "width").distinct(), "array_path")
+        .groupBy("source_file", "array_path", F.floor(idx / STRETCH).alias("stretch"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, cast(idx % {STRETCH} as int)))").alias("there"), F.min(F.when(bad, idx)).alias("bad_width"))
+    )
+    order = Window.partitionBy("source_file", "array_path").orderBy("stretch")
+    expected = F.row_number().over(order) - 1
+    first_zero = F.bit_count(F.bitwise_not("there").bitwiseAND(F.col("there") + 1) - 1)
+    gap = F.when(F.col("stretch") != F.col("expected"), F.col("expected") * STRETCH).when(
+        F.col("there") != (1 << STRETCH) - 1, F.col("stretch") * STRETCH + first_zero
+    )
+    ends = (
+        stretches.withColumn("expected", expected)
         .groupBy("source_file", "array_path")
-        .agg(F.min("idx").alias("bad_width"))
+        .agg(F.least(F.min(gap), F.count("*") * STRETCH).alias("missing"), F.min("bad_width").alias("bad_width"))
     )
     files_with_clock = (
         clocks
@@ -137,10 +139,8 @@ def first_bad_rows(clocks: DataFrame, arrays: DataFrame) -> DataFrame:
     )
     per_field = (
         files_with_clock.join(fields.select("topic", "array_path"), "topic")
-        .join(gaps, ["source_file", "array_path"], "left")
-        .join(has_zero, ["source_file", "array_path"], "left")
-        .join(widths, ["source_file", "array_path"], "left")
-        .withColumn("missing", F.when(F.col("zero").isNull(), F.lit(0)).otherwise(F.col("gap")))
+        .join(ends, ["source_file", "array_path"], "left")
+        .withColumn("missing", F.coalesce("missing", F.lit(0)))
     )
     return per_field.groupBy("source_file", "topic", "clock", "clock_len").agg(
         F.min("missing").alias("first_missing"), F.min("bad_width").alias("first_bad_width")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 
 from sensorlake.operators import analytics, ingest, mml, tfds
 from sensorlake.operators import reassemble as rs
@@ -106,3 +107,18 @@ def test_instructions_match_whole_words_of_any_text(spark) -> None:
     texts = [("a", 0, "OPEN the drawer​now"), ("a", 0, "open it"), ("a", 1, "cupboard opened"), ("b", None, "a Cup,"), ("b", None, None)]
     rows = spark.createDataFrame([("droid", *t) for t in texts], "dataset_id string, source_path string, episode bigint, text string")
     assert {tuple(r)[1:] for r in analytics.count_words(rows, ["open", "drawer", "cup"]).collect()} == {("a", 0, 2), ("b", None, 1)}
+
+
+def test_the_first_missing_row_of_an_array_is_found_at_any_place(spark) -> None:
+    draw, rows, want = random.Random(2), [], {}
+    for f in range(60):
+        n = draw.choice([0, 1, 31, 32, 33, 64, 200])
+        lost = {draw.randrange(n) for _ in range(draw.choice([0, 0, 1, 2])) if n} | set(range(32, 64) if draw.random() < 0.2 else [])
+        there = [i for i in range(n) if i not in lost]
+        wrong = draw.choice([None, *there])
+        rows += [(f"f{f}", "robot_state/pose", i, [1.0] * (6 if i == wrong else 7)) for i in there]
+        want[f"f{f}"] = min(set(range(n + 1)) - set(there)), wrong
+    arrays = spark.createDataFrame(rows, "source_file string, array_path string, idx bigint, values array<double>")
+    clocks = spark.createDataFrame([(f, "pose", 0, 1.0) for f in want], "source_file string, clock string, idx bigint, seconds double")
+    found = rs.first_bad_rows(clocks, arrays).where("topic = 'pose'").collect()
+    assert {r.source_file: (r.first_missing, r.first_bad_width) for r in found} == want
