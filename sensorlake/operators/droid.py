@@ -11,7 +11,7 @@ All normalizers fan one wide step row out to several typed topics with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -331,25 +331,20 @@ def episode_metadata(steps: DataFrame) -> DataFrame:
     )
 
 
-def match_videos(steps: DataFrame, frames: DataFrame) -> DataFrame:
-    """The video of each data file and camera: ``<stem>.mp4`` under ``<root>/videos/``.
+def with_videos(files: DataFrame, frames: DataFrame) -> DataFrame:
+    """Rows of ``files`` for each ``camera``, with the ``video_path`` of their data file ``source_path``, null if it has none.
 
-    ``root`` is three levels above the data file, and the camera key must be a
-    path component of the video.  A video in the data file's chunk directory
-    wins, else the first in path order.  Both choices are equi-joins against
+    A video is ``<stem>.mp4`` under ``<root>/videos/``, where ``root`` is three levels above
+    the data file, and has the camera key as a path component.  A video in the data file's
+    chunk directory wins, else the first in path order.  Both choices are equi-joins against
     pre-aggregated video tables, so no data file is paired with every video.
     """
-    files = (
-        steps.select("source_path")
-        .where(is_data_file(F.col("source_path")))
-        .distinct()
-        .select(
-            "source_path",
-            parent_dir(F.col("source_path"), 3).alias("root"),
-            file_name(parent_dir(F.col("source_path"), 1)).alias("chunk"),
-            F.concat(file_stem(F.col("source_path")), F.lit(".mp4")).alias("name"),
-            F.explode(F.array(*[F.lit(c) for c in CAMERAS])).alias("camera"),
-        )
+    wanted = files.select(
+        *files.columns,
+        parent_dir(F.col("source_path"), 3).alias("root"),
+        file_name(parent_dir(F.col("source_path"), 1)).alias("chunk"),
+        F.concat(file_stem(F.col("source_path")), F.lit(".mp4")).alias("name"),
+        F.explode(F.array(*[F.lit(c) for c in CAMERAS])).alias("camera"),
     )
     comps = F.split(F.col("video_path"), "/")
     videos = (
@@ -371,31 +366,39 @@ def match_videos(steps: DataFrame, frames: DataFrame) -> DataFrame:
         .agg(F.min("video_path").alias("chunk_video"))
     )
     return (
-        files.join(same_chunk, ["root", "camera", "name", "chunk"], "left")
+        wanted.join(same_chunk, ["root", "camera", "name", "chunk"], "left")
         .join(first_video, ["root", "camera", "name"], "left")
-        .select("source_path", "camera", F.coalesce("chunk_video", "first_video").alias("video_path"))
+        .select(*files.columns, "camera", F.coalesce("chunk_video", "first_video").alias("video_path"))
     )
 
 
+def match_videos(steps: DataFrame, frames: DataFrame) -> DataFrame:
+    """The video of each data file and camera, null if there is none."""
+    return with_videos(steps.select("source_path").where(is_data_file(F.col("source_path"))).distinct(), frames)
+
+
+def first_frames(steps: DataFrame) -> DataFrame:
+    """The video frame each episode begins with (``first_frame``), counted from the lowest ``index`` of its data file."""
+    rows = steps.where(is_data_file(F.col("source_path")))
+    starts = rows.groupBy(*SEQUENCE_KEYS).agg(F.min("index").alias("start"))
+    in_file = F.col("start") - F.min("start").over(Window.partitionBy("source_path"))
+    return starts.select(*SEQUENCE_KEYS, in_file.alias("first_frame")).where("episode_index is not null")
+
+
 def align_episode_frames(steps: DataFrame, frames: DataFrame, staged: DataFrame | None = None) -> DataFrame:
-    """Camera messages: step k of an episode takes frame ``min(index) - file base + k`` of its video.
+    """Camera messages: step k of an episode takes frame ``first_frame + k`` of its video.
 
-    The frame base is the lowest ``index`` of the data file (over all its rows),
-    so frames count from 0 in each file.  Steps beyond the end of the video get
-    no frame.  ``staged`` restricts the episodes aligned (default: all of
-    ``steps``).  The final join is on (video, frame number), so no single video
-    lands in one task.
+    Steps beyond the end of the video get no frame.  ``staged`` restricts the episodes
+    aligned (default: all of ``steps``) and holds all their rows.  Videos are matched per
+    episode, in a small table, and the images are joined once, by video and frame number, so
+    no single video lands in one task.
     """
     staged = staged if staged is not None else staged_steps(steps)
-    seq_min = staged.groupBy("source_path", "episode_index").agg(F.min("index").alias("seq_min"))
-    file_min = steps.where(is_data_file(F.col("source_path"))).groupBy("source_path").agg(F.min("index").alias("file_min"))
-    matched = match_videos(steps, frames).where(F.col("video_path").isNotNull())
+    videos = with_videos(first_frames(steps), frames).where("video_path is not null")
     wanted = (
-        staged.select("source_path", "episode_index", "sequence_name", "msg_index", "timestamp_ns")
-        .join(seq_min, SEQUENCE_KEYS)
-        .join(file_min, "source_path")
-        .join(matched, "source_path")
-        .withColumn("frame_idx", F.col("seq_min") - F.col("file_min") + F.col("msg_index"))
+        staged.select(*SEQUENCE_KEYS, "sequence_name", "msg_index", "timestamp_ns")
+        .join(videos, SEQUENCE_KEYS)
+        .withColumn("frame_idx", F.col("first_frame") + F.col("msg_index"))
     )
     images = frames.select("video_path", "frame_idx", "image")
     return wanted.join(images, ["video_path", "frame_idx"]).select(

@@ -12,6 +12,7 @@
 * A **message type** declares fields with nullability, element type and an
   optional fixed length; it yields the Spark struct type and one check
   expression per rule, so any table can be audited against it in one scan.
+  Nested types are compared field by field.
 """
 
 from __future__ import annotations
@@ -84,6 +85,7 @@ class DatasetFormat:
 def run_format(fmt: DatasetFormat, registry: NormalizerRegistry, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Messages per type of every topic of a format, of the sequences it discovers in the roots it detects.
 
+    All topics of a type come from one pass over the staged rows.
     ``tables`` holds ``recording_files`` and whatever the format reads.
     """
     files = tables["recording_files"]
@@ -91,12 +93,16 @@ def run_format(fmt: DatasetFormat, registry: NormalizerRegistry, tables: dict[st
     listed = files.join(roots, "root", "left_semi").select(F.col("path").alias("source_path"))
     found = fmt.discover(tables).join(listed, "source_path", "left_semi").select("sequence_name")
     staged = fmt.read(tables).join(found, "sequence_name", "left_semi")
-    by_type: dict[str, DataFrame] = {}
+    topics: dict[str, list[Column]] = {}
     for topic, adapter_id in fmt.topics.items():
-        ontology, _ = registry.get(adapter_id)
-        msgs = apply_normalizer(registry, adapter_id, staged, topic)
-        by_type[ontology] = by_type[ontology].unionByName(msgs) if ontology in by_type else msgs
-    return by_type
+        ontology, build = registry.get(adapter_id)
+        message = F.struct(F.lit(topic).alias("topic"), build().cast(ONTOLOGY[ontology]).alias("data"))
+        topics.setdefault(ontology, []).append(message)
+    keys = ["sequence_name", "msg_index", "timestamp_ns"]
+    return {
+        ontology: staged.select(*keys, F.inline(F.array(*entries))).select("sequence_name", "topic", "msg_index", "timestamp_ns", "data")
+        for ontology, entries in topics.items()
+    }
 
 
 @dataclass
@@ -121,8 +127,16 @@ class MessageType:
     def struct(self) -> StructType:
         return StructType([StructField(f.name, f.data_type, f.nullable) for f in self.fields])
 
-    def rules(self, data: Column) -> dict[str, Column]:
-        """Rule name -> a boolean column that is true where the row breaks the rule."""
+    def rules(self, data: Column, given: StructType | None = None) -> dict[str, Column]:
+        """Rule name -> a boolean column that is true where the row breaks the rule.
+
+        With the ``given`` type of the data, every row breaks a rule for each place whose type
+        differs.  The other rules of such a field are left out, as its values can't be judged.
+        """
+        if given is not None:
+            wrong = {f.name: type_differences(given[f.name].dataType if f.name in given.names else None, f.data_type, f.name) for f in self.fields}
+            sound = MessageType(self.name, [f for f in self.fields if not wrong[f.name]])
+            return {text: F.lit(True) for found in wrong.values() for text in found} | sound.rules(data)
         out: dict[str, Column] = {}
         for f in self.fields:
             v = data[f.name]
@@ -141,12 +155,34 @@ class MessageType:
         return out
 
 
+def type_differences(given: DataType | None, wanted: DataType, place: str) -> list[str]:
+    """Places within a nested type where ``given`` isn't as ``wanted``; ``None`` stands for a missing field.
+
+    Further fields of ``given`` and nullability don't matter.
+    """
+    if isinstance(given, StructType) and isinstance(wanted, StructType):
+        types = {f.name: f.dataType for f in given}
+        return [text for f in wanted for text in type_differences(types.get(f.name), f.dataType, f"{place}.{f.name}")]
+    if isinstance(given, ArrayType) and isinstance(wanted, ArrayType):
+        return type_differences(given.elementType, wanted.elementType, f"{place}[]")
+    if given is None:
+        return [f"{place}: missing"]
+    return [] if given == wanted else [f"{place}: {wanted.simpleString()}, not {given.simpleString()}"]
+
+
+def broken_rows(table: DataFrame, message_type: MessageType, data_col: str = "data") -> DataFrame:
+    """Rows that break a rule of the message type, with the names of all ``broken`` rules."""
+    rules = message_type.rules(F.col(data_col), table.schema[data_col].dataType)
+    broken = F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in rules.items()]))
+    return table.withColumn("broken", broken).where(F.size("broken") > 0)
+
+
 def check_table(table: DataFrame, message_type: MessageType, data_col: str = "data", by: list[str] | None = None) -> DataFrame:
     """Rows checked and rule violations of a table against a message type, in one aggregate.
 
     Returns ``[by...,] rule, checked, violations`` with one row per rule.
     """
-    rules = message_type.rules(F.col(data_col))
+    rules = message_type.rules(F.col(data_col), table.schema[data_col].dataType)
     by = by or []
     aggs = [F.count(F.lit(1)).alias("checked")] + [
         F.count(F.when(bad, F.lit(1))).alias(f"r{i}") for i, bad in enumerate(rules.values())

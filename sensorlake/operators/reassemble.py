@@ -269,11 +269,23 @@ def event_bounds(events: DataFrame) -> DataFrame:
     )
 
 
+def in_time_blocks(events: DataFrame) -> DataFrame:
+    """Events that have a time, as ``t`` in nanoseconds, with the ``block`` of time they fall into."""
+    timed = events.withColumn("t", seconds_to_ns_rounded(F.col("seconds"))).where("t is not null")
+    return timed.withColumn("block", F.floor(F.col("t") / DEFAULT_BUCKET_NS))
+
+
 def _windowed(events: DataFrame) -> DataFrame:
-    t = seconds_to_ns_rounded(F.col("seconds"))
+    """Events with their file's first event time ``t0`` and the ``window_index`` counted from it.
+
+    The first time meets the events by file and block of time, so a long recording is spread over tasks.
+    """
+    timed = in_time_blocks(events)
+    blocks = timed.groupBy("source_file", "block").agg(F.min("t").alias("least"))
+    first = F.min("least").over(Window.partitionBy("source_file")).alias("t0")
     return (
-        events.withColumn("t", t)
-        .join(event_bounds(events).select("source_file", "t0"), "source_file")
+        timed.join(blocks.select("source_file", "block", first), ["source_file", "block"])
+        .drop("block")
         .withColumn("window_index", F.expr(f"(t - t0) div {WINDOW_NS}"))
     )
 

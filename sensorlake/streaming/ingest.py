@@ -33,7 +33,9 @@ def ingest_new_step_files(
     """Run the stream over ``listing_path`` (Parquet listing files) until it has consumed all of them.
 
     Listing rows are ``recording_files`` rows.  Step rows and video frames are
-    read from ``steps`` and ``frames``, restricted to the newly listed files.
+    read from ``steps`` and ``frames``, restricted to the newly listed files.  The
+    first and last of their paths are pushed down into the scan of ``steps``, which
+    passes over the row groups of all files before and after them.
     """
     schema = spark.read.parquet(listing_path).schema
     listing = (
@@ -45,7 +47,10 @@ def ingest_new_step_files(
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         new_files = batch.where(F.col("path").endswith(".parquet") & droid.is_data_file(F.col("path")))
         paths = new_files.select(F.col("path").alias("source_path")).distinct()
-        batch_steps = steps.join(paths, "source_path", "left_semi")
+        first, last = new_files.agg(F.min("path"), F.max("path")).first()
+        if first is None:
+            return  # no step file has arrived
+        batch_steps = steps.where(F.col("source_path").between(first, last)).join(paths, "source_path", "left_semi")
         run = ingest.Run(spark, warehouse, f"{stream_id}-b{batch_id:06d}")
         ingest.ingest_step_tables(run, batch_steps, frames, batch, stored)
 

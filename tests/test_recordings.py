@@ -97,3 +97,39 @@ def test_stream_windows_equal_batch_across_batches_and_restart(spark, tmp_path)
         "timestamp_ns", F.lit(0).cast("long").alias("late_dropped"),
     )
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_stream_counts_events_that_come_after_their_window_closed(spark, tmp_path) -> None:
+    from sensorlake.streaming import events as stream
+
+    # Made-up batches: the second reaches far ahead, the third brings events for closed windows and one before the anchor.
+    batches = [[5.0, 5.001], [5.2, 5.05], [5.002, 5.19, 4.9, 5.06]]
+    src, n = tmp_path / "events", 0
+    for times in batches:
+        rows = [("a", n + i, t, 1, 1, 1) for i, t in enumerate(times)]
+        n += len(rows)
+        events_df(spark, rows).coalesce(1).write.mode("append").parquet(str(src))
+    out = str(tmp_path / "out")
+    stream.run_event_windows(spark, str(src), out, lateness_ns=2 * W)
+    got = {r.window_index: (r.event_count, r.timestamp_ns, r.late_dropped) for r in stream.final_windows(spark, out).collect()}
+    end = lambda k: 5_000_000_000 + (k + 1) * W
+    # The third batch finds windows 0 to 3 closed: 5.2 s less two windows is 5.134 s.
+    assert got == {
+        0: (2, 5_001_000_000, 2), 1: (1, 5_050_000_000, 1), 2: (0, end(2), 0), 3: (0, end(3), 0), 4: (0, end(4), 0),
+        5: (1, 5_190_000_000, 0), 6: (1, 5_200_000_000, 0),
+    }
+
+
+def test_windows_meet_events_by_blocks_of_time(spark) -> None:
+    # Made-up events over five seconds, so that the first time has to reach other blocks than its own.
+    times = [7.0 + i * 0.4321 for i in range(12)]
+    rows = [("f", i, t, 1, 1, 1) for i, t in enumerate(times)] + [("f", 99, None, 1, 1, 1), ("g", 0, 3.0, 1, 1, 1)]
+    got = rs.event_windows(events_df(spark, rows)).where(F.size("events") > 0).collect()
+    want = {("f", (round(t * 1e9) - 7_000_000_000) // W) for t in times} | {("g", 0)}
+    assert {(r.source_file, r.window_index) for r in got} == want
+
+
+def test_lit_pixels_mix_polarities_and_bad_windows_give_an_error(spark) -> None:
+    rows = [("f", 0, 1.0, 5, 6, 0), ("f", 1, 1.001, 5, 6, 1), ("f", 2, 1.002, 7, 6, 1), ("f", 3, 1.040, 1, 1, 1), ("f", 4, 1.041, 9999, 1, 1)]
+    found = {(r.window_index, r.x, r.y, r.red, r.green, r.blue, r.error) for r in rs.rasterize_events(events_df(spark, rows)).collect()}
+    assert found == {(0, 5, 6, 255, 255, 0, None), (0, 7, 6, 0, 255, 0, None), (1, None, None, None, None, None, "invalid event")}
