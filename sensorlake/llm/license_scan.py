@@ -28,6 +28,17 @@ BREAKS = np.array([b < 128 and not (48 <= b <= 57 or 97 <= b <= 122) for b in ra
 #: Names of licences; each place where one stands is a finding by itself.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
 
+BSD_CLAUSES = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+    "conditions are met [[1]] redistributions of source code must retain the above copyright notice this list of conditions and the "
+    "following disclaimer [[2]] redistributions in binary form must reproduce the above copyright notice this list of conditions "
+    "and the following disclaimer in the documentation and or other materials provided with the distribution"
+)
+BSD_THIRD_CLAUSE = (
+    "neither the name of <<10>> nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission"
+)
+
 #: Notices and whole licences by their SPDX identifiers.
 TEMPLATES = [
     ("MIT", "released under the [[terms of the]] mit license"),
@@ -44,19 +55,10 @@ TEMPLATES = [
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided "
         "that the above copyright notice and this permission notice appear in all copies",
     ),
-    (
-        "BSD-2-Clause",
-        "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
-        "conditions are met [[1]] redistributions of source code must retain the above copyright notice this list of conditions and the "
-        "following disclaimer [[2]] redistributions in binary form must reproduce the above copyright notice this list of conditions "
-        "and the following disclaimer in the documentation and or other materials provided with the distribution",
-    ),
+    ("BSD-2-Clause", BSD_CLAUSES),
+    ("BSD-3-Clause", f"{BSD_CLAUSES} [[3]] {BSD_THIRD_CLAUSE}"),
     ("Apache-2.0", "licensed under the apache license version 2 0"),
-    (
-        "BSD-3-Clause",
-        "neither the name of <<10>> nor the names of its contributors may be used to endorse or promote products derived from this "
-        "software without specific prior written permission",
-    ),
+    ("BSD-3-Clause", BSD_THIRD_CLAUSE),
     ("GPL-3.0", "licensed under the [[terms of the]] [[gnu]] general public license version 3 [[0]]"),
     (
         "GPL-3.0",
@@ -66,6 +68,9 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "licensed under [[a]] [[creative commons]] cc by nc 4 0 [[international]] [[license]]"),
 ]
 
+#: Licences that another one repeats and goes on from; where both begin at the same word, only the longer one counts.
+CONTINUED = {"BSD-2-Clause": "BSD-3-Clause"}
+
 
 @dataclass
 class Automaton:
@@ -145,6 +150,12 @@ def matches(automaton: Automaton, words: np.ndarray, text_ends: np.ndarray) -> t
     return out[:, 0], out[:, 1], out[:, 2]
 
 
+def whole_licences(found: list[dict]) -> list[dict]:
+    """A text's findings without those that are the beginning of a longer licence."""
+    begun = {(f["label"], f["first"]) for f in found}
+    return [f for f in found if (CONTINUED.get(f["label"]), f["first"]) not in begun]
+
+
 def scan(docs: DataFrame, templates: list[tuple[str, str]], text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Each row's ``keep`` columns (default: all) with ``n_words`` and ``findings``.
 
@@ -168,6 +179,7 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]], text: str = "text",
                 for t, a, b, i in sorted(zip(which.tolist(), first.tolist(), last.tolist(), owner.tolist()), key=lambda x: (x[1], x[0])):
                     begin = int(ends[i] - sizes[i])
                     found[i].append({"label": templates[t][0], "template": t, "first": a - begin, "last": b - 1 - begin})
+                found = [whole_licences(own) for own in found]
                 made = [pa.array(sizes.astype(np.int64)), pa.array(found, kind)]
                 yield pa.RecordBatch.from_arrays([*(block[c] for c in kept), *made], names=[*kept, "n_words", "findings"])
 

@@ -3,7 +3,7 @@
 Documents with equal texts form a group, and groups are linked by the lines they share.
 Each group starts with a random shard as its label.  In each round every line finds the
 label most of its groups have, and every group wants the label its lines speak for most;
-a shard takes in only as many rows as its quota has room for.  At last documents are put
+the fewer groups share a line, the more it says about what belongs together.  A shard takes in only as many rows as its quota has room for.  At last documents are put
 in order of label and group, and shards are equal cuts of that order: row counts differ
 by one at most, and only groups at a cut, or larger than a shard, are divided.
 """
@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 from sensorlake.llm.spread import join_groups, per_piece, with_pieces
 from sensorlake.llm.storage import stage
 
-#: Shorter lines say little about what belongs together.
-LEAST_LINE = 40
 #: Room of a shard while labels move, as a multiple of its share.
 SLACK = 1.1
 
 
 def shared_lines(docs: DataFrame) -> DataFrame:
     """``(group, line)`` for each line that stands in at least two groups, with the line's ``pieces`` and the link's ``piece``."""
-    lines = docs.select("group", F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= LEAST_LINE)
+    lines = docs.select("group", F.explode(F.split("text", "\n")).alias("line")).where("trim(line) != ''")
     pairs = stage(lines.select("group", F.xxhash64("line").alias("line")).distinct(), "text-lines")
     shared = stage(pairs.groupBy("line").agg(F.count("*").alias("n")).where("n > 1"), "line-counts")
     return join_groups(pairs, with_pieces(shared), "line", by="group").select("group", "line", "pieces", "piece")
@@ -36,7 +34,8 @@ def propagate(groups: DataFrame, links: DataFrame, shards: int, rounds: int) ->
     room = SLACK * (labels.agg(F.sum("n")).first()[0] or 0) / shards
     for turn in range(rounds):
         votes = links.join(labels, "group").groupBy("line", "pieces", "label").count()
-        spoken = votes.groupBy("line", "pieces").agg(F.max_by("label", F.struct("count", "label")).alias("wish"), (F.max("count") / F.sum("count")).alias("weight"))
+        weight = (F.max("count") / F.sum("count") / F.sqrt(F.sum("count"))).alias("weight")  # agreement and rarity
+        spoken = votes.groupBy("line", "pieces").agg(F.max_by("label", F.struct("count", "label")).alias("wish"), weight)
         wishes = links.join(per_piece(spoken).drop("pieces"), ["line", "piece"]).groupBy("group", "wish").agg(F.sum("weight").alias("weight"))
         wishes = wishes.groupBy("group").agg(F.max_by("wish", F.struct("weight", "wish")).alias("wish"))
         wanted = stage(labels.join(wishes, "group", "left").withColumn("wish", F.coalesce("wish", "label")), "shard-wishes")

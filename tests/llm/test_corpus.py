@@ -109,6 +109,21 @@ def test_shards_are_even_and_keep_equal_texts_together(spark) -> None:
     assert sharding.assign_shards(spark.createDataFrame([], "doc_id bigint, text string"), 7).count() == 0
 
 
+def test_texts_that_share_rare_lines_meet_in_a_shard(spark) -> None:
+    topics = [i % 40 for i in range(800)]
+    rows = [(i, f"own line of {i}\ntopic {t}\na line that all texts have, whatever they are about") for i, t in enumerate(topics)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+
+    def together(rounds: int) -> float:
+        placed = sharding.assign_shards(docs, 8, rounds=rounds).collect()
+        counts = Counter((topics[r.doc_id], r.shard) for r in placed)
+        sizes = Counter(r.shard for r in placed)
+        assert len(placed) == 800 and set(sizes.values()) == {100}
+        return sum(max(n for (t, _), n in counts.items() if t == topic) for topic in range(40)) / 800
+
+    assert together(0) < 0.4 and together(3) > 0.6
+
+
 def test_captures_meet_the_entries_of_their_time(spark) -> None:
     day = lambda n: datetime(2026, 3, 1) + timedelta(days=n)
     changes = [("example.org", day(1), True), ("example.org", day(5), False), ("shop.example.org/sale", day(3), True), ("example.org", day(9), True), (None, day(1), True)]

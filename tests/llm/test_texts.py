@@ -78,6 +78,33 @@ def test_license_templates_need_their_exact_wording(spark) -> None:
     assert found == {1: [("MIT", 0, 7), ("mit", 6, 7)], 2: [("mit", 4, 5)], 3: [("BSD-3-Clause", 0, len(texts[3].split()) - 1)], 4: [("mit", 0, 1), ("mit", 2, 3)], 5: []}
 
 
+def test_a_licence_that_goes_on_from_another_is_named_alone(spark) -> None:
+    plain = lambda template: template.replace("[[", "").replace("]]", "").replace("<<10>>", "the copyright holder")
+    two, third = plain(license_scan.BSD_CLAUSES), plain(license_scan.BSD_THIRD_CLAUSE)
+    texts = {1: two, 2: f"{two} 3 {third}", 3: f"{two}. {third}", 4: f"{two} this software. {two} {third}", 5: third}
+    rows = license_scan.scan(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), license_scan.TEMPLATES).collect()
+    labels = {r.doc_id: [f.label for f in r.findings] for r in rows}
+    three = ["BSD-3-Clause"] * 2  # the whole licence and its last clause
+    assert labels == {1: ["BSD-2-Clause"], 2: three, 3: three, 4: ["BSD-2-Clause", *three], 5: three[:1]}
+    assert license_scan.scan(spark.createDataFrame([], "text string"), license_scan.TEMPLATES).count() == 0
+
+
+def test_license_automaton_equals_patterns(spark) -> None:
+    templates = [("a", "x [[y z]] w"), ("b", "<<2>> y w"), ("c", "w"), ("d", "x <<1>> x [[x]]")]
+    patterns = {"a": "x( y z)? w", "b": "(. ){0,2}y w", "c": "w", "d": "x( .)? x( x)?"}
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices("xyzwv", k=draw.randrange(1, 30))) for _ in range(200)]
+    rows = license_scan.scan(spark.createDataFrame([(t,) for t in texts], "text string"), templates).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        want = set()
+        for label, pattern in patterns.items():
+            for start in range(0, len(r.text), 2):
+                ends = [e for e in range(start + 1, len(r.text) + 1, 2) if re.fullmatch(pattern, r.text[start:e])]
+                want |= {(label, start // 2, max(ends) // 2)} if ends else set()
+        assert {(f.label, f.first, f.last) for f in r.findings} == want, r.text
+
+
 def test_personal_data_rules_and_redaction(spark) -> None:
     # All addresses and numbers are made up for the test.
     text = "é a.b@mail.example.org, 10.0.0.256 10.0.0.7; card 4539 1488 0343 6467 or 4539148803436468, +1 (555) 010-9999!"
