@@ -68,29 +68,31 @@ def position_sets(equal: int) -> list[tuple[int, ...]]:
     return chosen
 
 
+def joined_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label``, the least member of each one's group, once the groups of ``a[i]`` and ``b[i]`` are one."""
+    while len(a):
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (further := label[label]).tobytes() != label.tobytes():
+            label = further
+        apart = label[a] != label[b]
+        a, b = a[apart], b[apart]
+    return label
+
+
 def linked(prints: np.ndarray, lists: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between fingerprints in equal lists (neighbours in order): each with the least of its group."""
-    label = np.arange(len(prints))
-    a_all, b_all, step = [], [], 1
+    """Links between fingerprints in equal lists (neighbours in order): each with the least of its group.
+
+    Pairs that earlier links connect already are passed over, so memory doesn't grow with the number of pairs.
+    """
+    label, step = np.arange(len(prints)), 1
     a = np.arange(len(prints) - 1)
     while len(a := a[(a + step < len(prints))]) and len(a := a[lists[a] == lists[a + step]]):
-        differing = prints[a] ^ prints[a + step]
+        apart = a[label[a] != label[a + step]]
+        differing = prints[apart] ^ prints[apart + step]
         equal = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(1) >= 8 - distance
-        near = a[equal][np.bitwise_count(differing[equal]) <= distance]
-        a_all.append(near)
-        b_all.append(near + step)
+        near = apart[equal][np.bitwise_count(differing[equal]) <= distance]
+        label = joined_labels(label, near, near + step)
         step += 1
-    if not a_all:
-        return prints[:0], prints[:0]
-    x, y = np.concatenate(a_all), np.concatenate(b_all)
-    while len(x):
-        low = np.minimum(label[x], label[y])
-        before = label.copy()
-        for end in (x, y, before[x], before[y]):
-            np.minimum.at(label, end, low)
-        label = label[label]
-        if (label == before).all():
-            break
     moved = np.flatnonzero(label != np.arange(len(label)))
     return prints[moved], prints[label[moved]]
 

@@ -40,6 +40,21 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark) -> None:
     assert 1 < len(set(least.values())) < len(least)
 
 
+def test_links_within_lists_equal_those_of_all_pairs() -> None:
+    draw = np.random.default_rng(5)
+    lists = np.sort(draw.integers(0, 6, 400))
+    prints = draw.integers(0, 1 << 63, 12).astype(np.uint64)[draw.integers(0, 12, 400)]
+    for _ in range(3):
+        prints ^= np.uint64(1) << draw.integers(0, 64, 400).astype(np.uint64)
+    least = np.arange(400)
+    near = (np.bitwise_count(prints[:, None] ^ prints) <= 4) & (lists[:, None] == lists)
+    for _ in range(400):
+        least = np.where(near, least, 400).min(1)
+    moved = least != np.arange(400)
+    a, b = simhash.linked(prints, lists, 4)
+    assert 0 < moved.sum() < 400 and a.tolist() == prints[moved].tolist() and b.tolist() == prints[least[moved]].tolist()
+
+
 def test_model_probabilities_sum_to_one_and_the_baseline_is_exact(spark) -> None:
     texts = ["a b a c", "a b b", None, "C a a b d", "e"]
     model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), parts=3)
