@@ -11,6 +11,7 @@ without a join.  Spans count code points from 0 with an exclusive end.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -42,7 +43,6 @@ KEY_PREFIX = r"^(?:AKIA|ASIA|ghp_|sk-|xox[bp]-)"
 CONTEXT = 24
 #: Matches of a text that are gathered at a time.
 PART = 128
-MAX_CANDIDATES = 20_000
 PRECISION = 0.98
 
 SPAN = "array<struct<first:int,last:int,kind:int>>"
@@ -207,13 +207,12 @@ class Model:
         return sum((F.lit(weight) * value(tree) for weight, tree in self.trees), F.lit(0.0))
 
 
-def train(docs: DataFrame, text: str = "text", most: int = MAX_CANDIDATES, precision: float = PRECISION) -> Model | None:
-    """Fit trees on at most ``most`` candidates that rules decide, drawn by a hash of their text's beginning and place.
+def labelled_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
+    """How often (``weight``) candidates of equal traits and ``label`` occur in all texts, apart for those ``held`` out.
 
-    A candidate is right if it equals a rule's finding or follows the name of a credential, and wrong if it is part of
-    another finding or of a word, or a card number with a wrong check digit.  All others, which are what the model is for, are left out.  The threshold is the
-    least score above which a share of ``precision`` of the held-out third is right.  Without both right and wrong
-    candidates there is no model (None).
+    A candidate is right (1) if it equals a rule's finding or follows the name of a credential, and wrong (0) if it is part of
+    another finding or of a word, or a card number with a wrong check digit.  All others, which are what the model is for, are left out.
+    A hash of the text's beginning and the candidate's place holds out a third.
     """
     text = docs[text].cast("string")
     rows = docs.where(text.rlike("[0-9]")).select(text.alias("text")).select("text", by_rules(F.col("text")).alias("rules"), F.explode(candidates(F.col("text"))).alias("c"))
@@ -223,14 +222,26 @@ def train(docs: DataFrame, text: str = "text", most: int = MAX_CANDIDATES, preci
     secret = is_kind("secret")
     label = F.when(same | secret & (F.col("c.credential") + F.col("c.key_prefix") > 0), 1.0).when(wrong | secret, 0.0)
     draw = F.xxhash64(F.substring("text", 1, 200), "c.first", "c.last", "c.kind")
-    rows = rows.select(label.alias("label"), draw.alias("draw"), "c.*").where("label is not null").orderBy("draw").limit(most)
-    names = [c for c in rows.columns if c not in ("label", "draw", "first", "last", "kind")]
+    rows = rows.select(label.alias("label"), (F.pmod(draw, F.lit(3)) == 0).alias("held"), "c.*").drop("first", "last", "kind").where("label is not null")
+    return rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("weight"))
+
+
+def train(docs: DataFrame, text: str = "text", precision: float = PRECISION) -> Model | None:
+    """Fit trees on all :func:`labelled_candidates` but the held-out ones.
+
+    The threshold is the least score above which a share of ``precision`` of the held-out third is right.  Without both
+    right and wrong candidates there is no model (None).
+    """
+    rows = labelled_candidates(docs, text)
+    names = [c for c in rows.columns if c not in ("label", "held", "weight")]
     rows = VectorAssembler(inputCols=names, outputCol="traits").transform(stage(rows, "labelled-spans"))
-    held = F.pmod("draw", F.lit(3)) == 0
-    learn = rows.where(~held)
-    if learn.select("label").distinct().count() < 2:
+    learn = rows.where("not held")
+    sizes = [r["count"] for r in learn.groupBy("label").count().collect()]
+    if len(sizes) < 2:
         return None
-    fitted = GBTClassifier(featuresCol="traits", labelCol="label", maxDepth=4, maxIter=12, stepSize=0.3, seed=1).fit(learn)
+    # Spark looks for splits in 10,000 rows, or in the square of the number of bins if that is more: let it be all rows.
+    bins = 32 if sum(sizes) <= 10_000 else math.isqrt(sum(sizes)) + 1
+    fitted = GBTClassifier(featuresCol="traits", labelCol="label", weightCol="weight", maxBins=bins, maxDepth=4, maxIter=12, stepSize=0.3, seed=1).fit(learn)
 
     def nodes(node) -> tuple | float:
         if node.subtreeDepth() == 0:
@@ -239,8 +250,9 @@ def train(docs: DataFrame, text: str = "text", most: int = MAX_CANDIDATES, preci
 
     trees = [(float(w), nodes(t._call_java("rootNode"))) for w, t in zip(fitted.treeWeights, fitted.trees)]
     model, right, total, threshold = Model(trees, 0.0), 0, 0, 0.0
-    bins = rows.where(held).groupBy(F.round(model.score(F.struct(*names)), 2).alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
-    for row in bins.orderBy(F.desc("score")).collect():  # scores lie within a few units of 0, so there are some hundred bins at most
+    score = F.round(model.score(F.struct(*names)), 2).alias("score")
+    scores = rows.where("held").groupBy(score).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n"))
+    for row in scores.orderBy(F.desc("score")).collect():  # scores lie within a few units of 0, so there are some hundred at most
         right, total = right + row["right"], total + row["n"]
         if right >= precision * total:
             threshold = row["score"] - 0.005

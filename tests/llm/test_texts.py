@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from sensorlake.llm import bpe, decontamination, license_scan, multiset_hash, personal_data
 from sensorlake.llm.queries import tokens_of_folder
@@ -130,6 +131,13 @@ def test_model_finds_numbers_that_run_into_each_other(spark, data_dir) -> None:
     assert "4539148803436467" in found[0] and found[1] == []
 
 
+def test_model_learns_from_every_candidate(spark) -> None:
+    # The card number is made up for the test.
+    docs = spark.range(1100).select(F.repeat(F.lit("4539148803436467 or "), 20).alias("text"))
+    found = personal_data.labelled_candidates(docs).where(F.col("kind_number") == personal_data.KINDS.index("card")).collect()
+    assert {r.label for r in found} == {1.0} and sum(r.weight for r in found) == 22_000
+
+
 def test_model_finds_a_phone_number_beside_other_numbers(spark, data_dir) -> None:
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     model = personal_data.train(docs)
