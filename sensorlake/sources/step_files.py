@@ -8,6 +8,7 @@ together with the others of their schema and brought to the columns of ``droid_s
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -98,3 +99,12 @@ def read_step_files(spark: SparkSession, files: DataFrame) -> DataFrame:
 def plain_path(path: Column) -> Column:
     """A file's path without the ``file:`` that Spark puts before local ones."""
     return F.regexp_replace(path, "^file:/+", "/")
+
+
+def path_below(folder: str) -> Column:
+    """The part of ``source_path`` after its folder.
+
+    The folder's length is a plain number: as an expression on a constant, Spark would compute it anew for every query
+    on the files, and its replacement of patterns gives wrong strings if queries are planned at the same time.
+    """
+    return F.substring("source_path", len(re.sub("^file:/+", "/", folder)) + 1, 1 << 20)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -50,3 +51,19 @@ def test_step_files_of_several_schemas_and_a_broken_one(spark, tmp_path) -> None
     rows = step_files.read_step_files(spark, step_files.list_step_files(spark, str(folder))).collect()
     assert sorted(r.timestamp for r in rows if r.source_path.endswith("data/b.parquet")) == [0.25, 1.5]
     assert step_files.read_step_files(spark, step_files.list_step_files(spark, str(folder)).limit(0)).count() == 0
+
+
+def test_a_skipped_file_takes_no_topic_from_one_of_the_same_name(spark, tmp_path) -> None:
+    whole = {"episode_index": [1, 1], "timestamp": [0.0, 0.5], "action.cartesian_velocity": [[1.0] * 6] * 2}
+    for name, table in {"a/x.parquet": whole, "b/x.parquet": {c: whole[c] for c in ("episode_index", "timestamp")}}.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True)
+        pq.write_table(pa.table(table), tmp_path / "in" / name)
+    found = ingest.ingest_step_files(plans.new_run(spark, str(tmp_path / "wh")), str(tmp_path / "in")).collect()
+    assert sorted((r.source_path[-11:], r.ingested, r.messages) for r in found) == [("a/x.parquet", 1, 2), ("b/x.parquet", 0, 0)]
+
+
+def test_paths_below_a_folder_when_planned_at_the_same_time(spark) -> None:
+    folder = "/tmp/some folder/with steps"
+    paths = spark.createDataFrame([(f"{folder}/meta/x",)], "source_path string").select(step_files.path_below("file:" + folder))
+    with ThreadPoolExecutor(8) as pool:
+        assert set(pool.map(lambda n: paths.limit(n).first()[0], range(1, 65))) == {"/meta/x"}
