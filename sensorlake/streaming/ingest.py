@@ -28,7 +28,7 @@ def ingest_new_step_files(
     stored: DataFrame,
     warehouse: str,
     stream_id: str = "incremental",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Run the stream over ``listing_path`` (Parquet listing files) until it has consumed all of them.
 
@@ -36,13 +36,15 @@ def ingest_new_step_files(
     read from ``steps`` and ``frames``, restricted to the newly listed files.  The
     first and last of their paths are pushed down into the scan of ``steps``, which
     passes over the row groups of all files before and after them.
+
+    Each batch looks through steps and frames again, so it takes all listing files that have arrived;
+    ``max_files_per_trigger`` makes batches smaller.
     """
     schema = spark.read.parquet(listing_path).schema
-    listing = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(stream_path(listing_path))
-    )
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    listing = reader.parquet(stream_path(listing_path))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         new_files = batch.where(F.col("path").endswith(".parquet") & droid.is_data_file(F.col("path")))

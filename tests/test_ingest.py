@@ -84,8 +84,8 @@ def test_incremental_stream_equals_batch_run(spark, sf01, tmp_path) -> None:
     warehouse = str(tmp_path / f"stream-{uuid.uuid4().hex[:6]}")
     from sensorlake.streaming import ingest as stream
 
-    stream.ingest_new_step_files(spark, str(listing), t["droid_steps"], t["video_frames"], t["stored_sequences"], warehouse)
-    stream.ingest_new_step_files(spark, str(listing), t["droid_steps"], t["video_frames"], t["stored_sequences"], warehouse)
+    stream.ingest_new_step_files(spark, str(listing), t["droid_steps"], t["video_frames"], t["stored_sequences"], warehouse, max_files_per_trigger=1)
+    stream.ingest_new_step_files(spark, str(listing), t["droid_steps"], t["video_frames"], t["stored_sequences"], warehouse, max_files_per_trigger=1)
     batch_wh = str(tmp_path / "batch")
     run_droid(spark, t, batch_wh)
     listed = t["recording_files"].select(F.col("path").alias("source_path"))
@@ -103,6 +103,25 @@ def test_incremental_stream_equals_batch_run(spark, sf01, tmp_path) -> None:
     assert {r["sequence_name"]: r["message_count"] for r in a} == {r["sequence_name"]: r["message_count"] for r in b}
 
 
+def test_stream_takes_all_arrived_listings_at_once(spark, tmp_path) -> None:
+    from sensorlake.sources.step_files import TYPES, staged_name
+    from sensorlake.streaming import ingest as stream
+
+    columns = [F.lit(1).cast(kind).alias(staged_name(name)) if kind == "bigint" else F.lit(None).cast(kind).alias(staged_name(name)) for name, kind in TYPES.items()]
+    paths = [f"/r/data/c/{name}.parquet" for name in "abc"]
+    steps = spark.createDataFrame([(p, i) for p in paths for i in range(2)], "source_path string, row_index bigint").select("*", *columns)
+    for n, path in enumerate(paths):
+        row = spark.createDataFrame([(n, "/r", path, 10)], "file_id bigint, root string, path string, length bigint")
+        row.coalesce(1).write.mode("append").parquet(str(tmp_path / "listing"))
+    frames = spark.createDataFrame([], "video_path string, frame_idx bigint, frame_time double, image binary")
+    warehouse = str(tmp_path / "wh")
+    stream.ingest_new_step_files(spark, str(tmp_path / "listing"), steps, frames, spark.createDataFrame([], "sequence_name string"), warehouse)
+    assert wh.catalog(spark, warehouse).count() == 3
+    assert wh.journal(spark, warehouse).where("event = 'start'").count() == 1
+    staged = spark.read.option("recursiveFileLookup", True).parquet(f"{warehouse}/staging/droid_staged")
+    assert staged.count() == 6 and "language_instruction" not in staged.columns  # what no message holds isn't staged
+
+
 def test_expected_counts_match_written_step_topics(spark, sf01, tmp_path) -> None:
     from sensorlake.plans import catalog
 
