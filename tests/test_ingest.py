@@ -204,3 +204,13 @@ def test_a_killed_run_keeps_its_finished_batches(spark, sf01, tmp_path) -> None:
     assert {r["sequence_name"]: r["message_count"] for r in streaming.visible_message_counts(spark, warehouse).collect()} == expected
     runs = {r.run_id: (r.status, r.published) for r in wh.runs(spark, warehouse).collect()}
     assert runs == {first.run_id: ("interrupted", 5), second.run_id: ("finished", len(names) - 5)}
+
+
+def test_continued_ingest_detects_formats_and_plans_once(spark, sf01, monkeypatch) -> None:
+    read = []
+    monkeypatch.setattr(ingest, "ingest_all", lambda run, tables, formats: read.extend(d for d in (run.only, formats) if d is not None))
+    streaming.continue_killed_ingest(spark, sf01)
+    assert len(read) == 5  # two batches with their sequences, and a second run over everything
+    for rows in read:
+        files = rows.inputFiles()
+        assert files and all("/staging/" in path for path in files)
