@@ -11,7 +11,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from sensorlake.operators import droid, ingest
+from sensorlake.operators import droid, ingest, reassemble
 from sensorlake.plans import ingest as plans
 from sensorlake.plans import streaming
 from sensorlake.sources import warehouse as wh
@@ -214,3 +214,52 @@ def test_continued_ingest_detects_formats_and_plans_once(spark, sf01, monkeypatc
     for rows in read:
         files = rows.inputFiles()
         assert files and all("/staging/" in path for path in files)
+
+
+def test_outcomes_of_a_whole_run_are_read_from_its_log(spark, sf01, tmp_path) -> None:
+    out = plans.ingest_everything(spark, sf01, plans.new_run(spark, str(tmp_path / "wh")))
+    files = out.inputFiles()
+    assert out.count() > 0 and files and all(str(tmp_path) in path for path in files)
+
+
+def test_shard_messages_read_their_own_step_values_and_no_listing(spark, sf01, tmp_path, monkeypatch) -> None:
+    t = plans.load_tables(spark, sf01)
+    planned = {}
+
+    def keep(run, writes, dataset_id) -> None:
+        planned.update(writes)
+        raise ingest.IngestStopped("only the plans are looked at")
+
+    monkeypatch.setattr(ingest.Run, "write_all", keep)
+    with pytest.raises(ingest.IngestStopped):
+        ingest.ingest_shards(plans.new_run(spark, str(tmp_path / "wh")), t["rt1_episodes"], t["tfds_manifests"], t["recording_files"], t["stored_sequences"])
+    assert len(planned) == 13
+    for messages in planned.values():
+        assert not [path for path in messages.inputFiles() if "recording_files" in path or "tfds_manifests" in path]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 100_000)
+    plan = planned["Vector2d"]._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "base_displacement_vector" in plan and "workspace_bounds" not in plan
+
+
+def test_recordings_are_searched_once_for_sources_and_bad_rows(spark, sf01, tmp_path, monkeypatch) -> None:
+    t = plans.load_tables(spark, sf01)
+    t["h5_arrays"] = t["h5_arrays"].where("array_path != 'robot_state/pose' or idx < 2")  # made up: poses end early
+    searched, read = Counter(), {}
+
+    def counted(name):
+        whole = getattr(reassemble, name)
+        monkeypatch.setattr(reassemble, name, lambda *args: (searched.update([name]), whole(*args))[1])
+
+    counted("available_sources")
+    counted("first_bad_rows")
+    whole = wh.write_table
+    monkeypatch.setattr(wh, "write_table", lambda warehouse, name, rows, *args: (read.update({name: rows.inputFiles()}), whole(warehouse, name, rows, *args))[1])
+    warehouse = str(tmp_path / "wh")
+    files = ingest.recording_file_table(t["recording_files"])
+    ingest.ingest_recordings(plans.new_run(spark, warehouse), files, t, t["video_frames"], spark.createDataFrame([], "sequence_name string"))
+    assert searched == {"available_sources": 1, "first_bad_rows": 1}
+    rejected = {tuple(r) for r in wh.read_table(spark, warehouse, "rejects", wh.REJECTS_SCHEMA).select("sequence_name", "topic").distinct().collect()}
+    topics = wh.read_table(spark, warehouse, "topics", wh.TOPICS_SCHEMA)
+    assert rejected and rejected == {tuple(r) for r in topics.where("status = 'write_error'").select("sequence_name", "topic").collect()}
+    assert any("/rejects/" in path for path in read["topics"])
