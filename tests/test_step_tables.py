@@ -68,3 +68,18 @@ def test_episodes_take_their_frames_from_the_start_of_their_file(spark) -> None:
     got = Counter((r.sequence_name, r.camera, r.msg_index, r.frame_idx, r.timestamp_ns, bytes(r.image)) for r in found.collect())
     want = [("droid_a_ep0", k, 1 + k) for k in range(3)] + [("droid_a_ep1", k, 4 + k) for k in range(2)]
     assert got == Counter((name, CAMERA, k, f, k * 100_000_000, bytes([f])) for name, k, f in want)
+
+
+def test_episode_heads_stand_for_all_steps(spark) -> None:
+    a, b = "/r/data/chunk-000/a.parquet", "/r/data/chunk-000/b.parquet"
+    # Made-up rows out of order: one without an episode, repeated ones, an episode without row numbers, a file that holds no data.
+    rows = [(a, 0, 2, 12, "late", True), (a, 0, 1, 11, None, None), (a, 0, 1, 11, None, None), (a, None, 0, 10, "none", True)]
+    rows += [(a, 1, 3, 13, "next", True), (b, 0, None, None, "lost", True), ("/r/meta/a.parquet", 0, 0, 0, "meta", True), (None, 0, 0, 0, "no file", True)]
+    steps = spark.createDataFrame(rows, "source_path string, episode_index bigint, row_index bigint, index bigint, language_instruction string, is_episode_successful boolean")
+    steps = steps.withColumns({c: F.lit(c) for c in droid.METADATA_COLUMNS[1:]})
+    heads = droid.episode_heads(steps)
+    same = lambda now, was: Counter(now.collect()) == Counter(was.collect())
+    assert heads.count() == 4
+    assert same(droid.discover_episodes(heads, F.sum("rows")), droid.discover_episodes(steps))
+    assert same(droid.episode_metadata(heads), droid.episode_metadata(steps))
+    assert same(droid.first_frames(heads), droid.first_frames(steps))
