run_report: read the length and ends of recording clocks once

Symptom: an ingest of recordings went through all clock samples anew for each step that only needs a clock's length, first and last second.
Evidence: Spark's event log for tables of scale 0.1 shows 10 scans of the clocks with 74,940 rows.
Fix: store one row for each clock with these three values; bad rows, audio chunks, topic formats and expected counts take them from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1939 -> 1346 s, shuffle 1.01 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.34 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 440 -> 440 MB; at 6 GB of input CPU 4792 -> 3786 s, shuffle 6.18 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 13.94 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1645 -> 1425 s, shuffle 0.94 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.29 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 440 -> 440 MB.

@@ -427,18 +427,19 @@ def ingest_recordings(
     clocks, arrays, events, audio, segments = (
         tables[k] for k in ("h5_clocks", "h5_arrays", "h5_events", "h5_audio", "h5_segments")
     )
-    available = recorded_sources(run, tables)
+    spans = wh.checkpoint_table(spark, rs.clock_spans(clocks), run.warehouse, f"h5_clock_spans/{run.key}")
+    available = recorded_sources(run, tables | {"h5_clocks": spans})  # a clock is there if it has a span
     decided = decide_recordings(run, h5_files, available, stored)
     chosen = decided.where(F.col("decision") == "ingest").select(F.col("source_path").alias("source_file"))
 
     def only(df: DataFrame) -> DataFrame:
         return df.join(chosen, "source_file", "left_semi")
 
-    c, a = only(clocks), only(arrays)
-    bad = wh.checkpoint_table(spark, rs.first_bad_rows(c, a), run.warehouse, f"h5_bad_rows/{run.key}")
+    c, a, spans = only(clocks), only(arrays), only(spans)
+    bad = wh.checkpoint_table(spark, rs.first_bad_rows(c, a, spans), run.warehouse, f"h5_bad_rows/{run.key}")
     state = wh.checkpoint_table(spark, rs.robot_state(rs.zip_by_position(c, a, bad=bad)), run.warehouse, f"h5_state/{run.key}")
     windows = rs.event_windows(only(events))
-    chunks = rs.chunk_audio(only(audio), c)
+    chunks = rs.chunk_audio(only(audio), c, spans=spans)
     boundaries = rs.segment_boundaries(only(segments))
     writes = list(rs.robot_messages(state).items()) + [
         ("EventCamera", rs.event_messages(windows)),
@@ -453,14 +454,14 @@ def ingest_recordings(
     # A wrong width doesn't end a topic here; such records are kept as they are.
     cuts = rs.topic_cuts(bad.withColumn("first_bad_width", F.lit(None).cast("long")))
     cut_rows = rs.rejected_records(c, cuts)
-    expected = rs_expected_counts(c, a, only(events), only(audio), only(segments), chosen, available).withColumnRenamed(
+    expected = rs_expected_counts(c, a, only(events), only(audio), only(segments), chosen, available, spans).withColumnRenamed(
         "expected", "expected_count"
     )
     missing = rs.missing_sources(chosen, available)
     # A topic without one of its sources is empty; its clock samples are no failed records.
     empty = missing.select(F.col("source_file").alias("source_path"), "topic")
     cut_rows = cut_rows.join(empty, ["source_path", "topic"], "left_anti")
-    formats = topic_formats(chosen, only(audio), c).select("source_file", "topic", as_details().alias("details"))
+    formats = topic_formats(chosen, only(audio), c, spans).select("source_file", "topic", as_details().alias("details"))
     declared = (
         rs.declared_topics(chosen)
         .select("source_file", "topic", "ontology")
@@ -605,15 +606,17 @@ def rs_expected_counts(
     segments: DataFrame,
     h5_files: DataFrame,
     available: DataFrame | None = None,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """Messages each declared topic of each recording should produce; 0 when a source is missing.
 
     Robot topics and cameras: their clock's length; events: window count (a
     closed form of the first and last event time); audio: chunk count from the
     sample count; segments: two boundaries per kept segment.  ``available`` holds
-    the sources of the files if they are known already.
+    the sources of the files and ``spans`` their clock spans if they are known already.
     """
-    clock_len = clocks.groupBy("source_file", "clock").agg(F.count(F.lit(1)).alias("n"))
+    spans = spans if spans is not None else rs.clock_spans(clocks)
+    clock_len = spans.select("source_file", "clock", F.col("samples").alias("n"))
     robot = clock_len.join(
         F.broadcast(clocks.sparkSession.createDataFrame(
             [(f"robot_state/{t}", clock) for t, (clock, _, _) in rs.ROBOT_TOPICS.items()]
@@ -623,7 +626,7 @@ def rs_expected_counts(
         "clock",
     ).select("source_file", "topic", "n")
     bounds = rs.event_bounds(events).select("source_file", F.lit(rs.EVENTS_TOPIC).alias("topic"), F.col("n_windows").alias("n"))
-    chunks = rs.chunk_counts(audio, clocks).select("source_file", "topic", "n")
+    chunks = rs.chunk_counts(audio, spans).select("source_file", "topic", "n")
     segs = rs.segment_boundaries(segments).groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).select(
         "source_file", F.lit(rs.SEGMENT_TOPIC).alias("topic"), "n"
     )

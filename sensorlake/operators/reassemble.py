@@ -105,9 +105,17 @@ def _topic_fields(spark_df: DataFrame) -> DataFrame:
 STRETCH = 32
 
 
-def first_bad_rows(clocks: DataFrame, arrays: DataFrame) -> DataFrame:
+def clock_spans(clocks: DataFrame) -> DataFrame:
+    """How many ``samples`` each clock has, with its ``first`` and ``last`` second."""
+    ends = [F.min("seconds").alias("first"), F.max("seconds").alias("last")]
+    return clocks.groupBy("source_file", "clock").agg(F.count(F.lit(1)).alias("samples"), *ends)
+
+
+def first_bad_rows(clocks: DataFrame, arrays: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """Per (file, robot topic) with a clock: the first missing field row and the first bad-width row.
 
+    ``spans`` holds the :func:`clock_spans` if they are known already.
+
     A field's first missing row is the smallest position ``i >= 0`` it lacks.  One pass over the arrays marks the
     positions of each stretch of ``STRETCH`` rows as bits of a number; only these numbers are put in order.
     """
@@ -131,10 +139,9 @@ def first_bad_rows(clocks: DataFrame, arrays: DataFrame) -> DataFrame:
         .groupBy("source_file", "array_path")
         .agg(F.least(F.min(gap), F.count("*") * STRETCH).alias("missing"), F.min("bad_width").alias("bad_width"))
     )
+    spans = spans if spans is not None else clock_spans(clocks)
     files_with_clock = (
-        clocks
-        .groupBy("source_file", "clock")
-        .agg(F.count(F.lit(1)).alias("clock_len"))
+        spans.select("source_file", "clock", F.col("samples").alias("clock_len"))
         .join(fields.select("topic", "clock").distinct(), "clock")
     )
     per_field = (
@@ -410,12 +417,13 @@ def event_messages(windows: DataFrame) -> DataFrame:
     )
 
 
-def chunk_audio(audio: DataFrame, clocks: DataFrame, max_chunk_bytes: int = MAX_CHUNK_BYTES) -> DataFrame:
+def chunk_audio(audio: DataFrame, clocks: DataFrame, max_chunk_bytes: int = MAX_CHUNK_BYTES, spans: DataFrame | None = None) -> DataFrame:
     """Byte-bounded audio chunks with start times interpolated over the matching camera clock.
 
     Block sample offsets are a running sum over the (small) block index of a
     track; chunk bytes are cut from the blocks with ``substring`` and joined in
-    order with ``listagg``, so no track is ever concatenated whole.
+    order with ``listagg``, so no track is ever concatenated whole.  ``spans`` holds
+    the :func:`clock_spans` if they are known already.
     """
     blocks = audio.select(
         "source_file",
@@ -432,14 +440,10 @@ def chunk_audio(audio: DataFrame, clocks: DataFrame, max_chunk_bytes: int = MAX_
         F.sum("len").cast("long").alias("n"), F.first("bps").alias("track_bps")
     )
     camera = F.create_map(*[x for a, c in AUDIO_TOPICS.items() for x in (F.lit(a), F.lit(c))])
-    span = (
-        clocks
-        .groupBy("source_file", "clock")
-        .agg(F.min("seconds").alias("first"), F.max("seconds").alias("last"))
-    )
+    spans = spans if spans is not None else clock_spans(clocks)
     tracks = (
         tracks.withColumn("clock", camera[F.col("topic")])
-        .join(span, ["source_file", "clock"])
+        .join(spans.select("source_file", "clock", "first", "last"), ["source_file", "clock"])
         .where(F.col("n") > 0)
     )
     tracks = tracks.withColumn("per_chunk", F.greatest(F.lit(1), F.expr(f"{max_chunk_bytes} div track_bps")).cast("long"))

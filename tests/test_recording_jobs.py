@@ -10,6 +10,7 @@ from sensorlake.operators import files, ingest, reports, resampling, topic_forma
 from sensorlake.operators import reassemble as rs
 from sensorlake.plans import ingest as plans
 from sensorlake.sources import warehouse as wh
+from tests.compare import rows_of_spark
 
 TABLES = {
     "h5_clocks": "source_file string, clock string, idx bigint, seconds double",
@@ -65,6 +66,21 @@ def test_topic_formats_of_present_and_absent_tracks(spark) -> None:
     assert found["robot_state/joint_state"] == (None,) * 5 + (7, None, None, None)
 
 
+def test_known_clock_spans_spare_the_samples(spark) -> None:
+    samples = [("a", "hand", 0, 1.0), ("a", "hand", 1, 1.5), ("a", "hama1", 0, None), ("a", "pose", 0, 1.0), ("a", None, 0, 2.0), (None, "hand", 0, 3.0)]
+    audio = [("a", "hand_audio", 0, 2, 1, b"12345678"), ("a", "hama1_audio", 0, 2, 1, b"12")]
+    t = recordings(spark, h5_clocks=samples, h5_audio=audio, h5_arrays=[("a", "robot_state/pose", 0, [1.0] * 7)])
+    clocks, arrays, audio = t["h5_clocks"], t["h5_arrays"], t["h5_audio"]
+    spans, unread = rs.clock_spans(clocks), clocks.where("false")
+    files_ = spark.createDataFrame([("a",)], "source_file string")
+    same = lambda now, was: rows_of_spark(now) == rows_of_spark(was) != {}
+    assert same(rs.first_bad_rows(unread, arrays, spans), rs.first_bad_rows(clocks, arrays))
+    assert same(rs.chunk_audio(audio, unread, spans=spans), rs.chunk_audio(audio, clocks))
+    assert same(topic_formats.topic_formats(files_, audio, unread, spans), topic_formats.topic_formats(files_, audio, clocks))
+    others = arrays, t["h5_events"], audio, t["h5_segments"], files_, rs.available_sources(*t.values())
+    assert same(ingest.rs_expected_counts(unread, *others, spans), ingest.rs_expected_counts(clocks, *others))
+
+
 @pytest.fixture(scope="module")
 def sound(spark, tmp_path_factory):
     """Six files: a bad one before a sound one of equal name, a repeat after it, a stored, an empty and an incomplete one."""
