@@ -81,6 +81,18 @@ def test_known_clock_spans_spare_the_samples(spark) -> None:
     assert same(ingest.rs_expected_counts(unread, *others, spans), ingest.rs_expected_counts(clocks, *others))
 
 
+def test_known_event_bounds_give_the_same_windows(spark) -> None:
+    events = [("a", 0, 1.0, 1, 1, 1), ("a", 1, 1.1, 2, 2, 0), ("a", 2, None, 3, 3, 1), ("b", 0, None, 1, 1, 1), (None, 0, 1.0, 1, 1, 1)]
+    t = recordings(spark, h5_events=events)
+    bounds, unread = rs.event_bounds(t["h5_events"]), t["h5_events"].where("false")
+    assert rows_of_spark(rs.event_windows(t["h5_events"], bounds)) == rows_of_spark(rs.event_windows(t["h5_events"]))
+    files_ = spark.createDataFrame([("a",), ("b",)], "source_file string")
+    expected = lambda events, bounds: ingest.rs_expected_counts(
+        t["h5_clocks"], t["h5_arrays"], events, t["h5_audio"], t["h5_segments"], files_, rs.available_sources(*t.values()), bounds=bounds
+    )
+    assert rows_of_spark(expected(unread, bounds)) == rows_of_spark(expected(t["h5_events"], None))
+
+
 @pytest.fixture(scope="module")
 def sound(spark, tmp_path_factory):
     """Six files: a bad one before a sound one of equal name, a repeat after it, a stored, an empty and an incomplete one."""
